@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brume.session import shared_dir
+
 # Largest row count of a derived lookup table that we broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -16,6 +18,7 @@ def settle(small: DataFrame) -> DataFrame:
     stored rows instead of recomputing the aggregate that made them, and a lost
     executor does not force the aggregate to run again.
     """
+    shared_dir(small.sparkSession)
     return small.checkpoint(eager=True)
 
 

@@ -19,7 +19,7 @@ from brume.ml import dataset as D
 from brume.ml import metrics as M
 from brume.ml import train as TR
 from brume.plans import pipeline as P
-from brume.session import job_dir
+from brume.session import job_dir, shared_dir
 
 
 @dataclass
@@ -39,6 +39,7 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_run(spark: SparkSession, data_dir: str) -> ModelRun:
     key = (spark.sparkContext.applicationId, data_dir)
     if key not in _RUNS:
+        shared_dir(spark)
         rows = D.model_rows(P.training_table(spark, data_dir))
         rows = D.stratified_split(rows.checkpoint()).checkpoint()
         _RUNS[key] = ModelRun(rows, TR.fit_models(rows))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -23,15 +24,19 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that keep state between runs (stream checkpoints, versioned tables,
     lineage cuts) write below this folder, which every executor can reach.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        path = sc.getConf().get("spark.checkpoint.dir", None)
+        if not path and sc.master.startswith("local"):
+            # A single-machine session: its own temporary folder is shared by all tasks.
+            path = tempfile.mkdtemp(prefix="brume-")
+        if not path:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir()
     return path
 
 
