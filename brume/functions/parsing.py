@@ -12,6 +12,8 @@ MISSING_MARKER = "M"
 # exponent, and no surrounding white space.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+_DECIMAL_CHARS = r"^[-+.0-9eE]+$"
+
 # Report times are written as UTC wall-clock text, minutes or finer.
 _UTC_TEXT_FORMATS = ["yyyy-MM-dd HH:mm", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS"]
 
@@ -23,18 +25,19 @@ def missing_marker_to_null(col: Column, marker: str = MISSING_MARKER) -> Column:
 
 def is_decimal_text(col: Column) -> Column:
     """True when the text reads as a finite decimal number (NULL for NULL)."""
-    parsed = col.try_cast("double")
-    return (
-        col.rlike(DECIMAL_PATTERN)
-        & parsed.isNotNull()
-        & ~F.isnan(parsed)
-        & (F.abs(parsed) != F.lit(float("inf")))
-    )
+    return F.when(col.isNotNull(), parse_decimal(col).isNotNull())
 
 
 def parse_decimal(col: Column) -> Column:
-    """The text as a double when it is a finite decimal number, else NULL."""
-    return F.when(is_decimal_text(col), col.try_cast("double"))
+    """The text as a double when it is a finite decimal number, else NULL.
+
+    Text made only of signs, digits, points and exponent marks that parses as a
+    double is exactly the decimal pattern above, and the character check is much
+    cheaper than the full pattern. NaN, Infinity, white space and type suffixes are
+    rejected; a number too large for a double parses to infinity and is rejected too.
+    """
+    value = F.when(col.rlike(_DECIMAL_CHARS), col.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_utc_instant(col: Column) -> Column:

@@ -37,7 +37,7 @@ def clean_column(raw_name: str) -> Column:
     if clean_name == "timestamp":
         value = parse_utc_instant(raw)
     elif clean_name in S.CLEAN_NUMERIC_COLUMNS:
-        value = parse_decimal(missing_marker_to_null(raw))
+        value = parse_decimal(raw)
     else:
         value = missing_marker_to_null(raw)
     return value.alias(clean_name)

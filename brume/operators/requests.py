@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brume import schemas as S
-from brume.functions.parsing import DECIMAL_PATTERN
 from brume.ml.train import LOGISTIC, RANDOM_FOREST, class_one_probability
 
 MALFORMED = "Malformed request"
@@ -21,8 +20,6 @@ STATUS_OK = 200
 STATUS_BAD = 400
 PROBABILITY_DECIMALS = 4
 
-_NUMERIC_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE", "DECIMAL")
-
 # What-if form: defaults for inputs left empty, in feature order (temperature,
 # dew point, humidity, wind speed, wind direction, visibility, altimeter, rain).
 FORM_INPUTS = [
@@ -46,68 +43,74 @@ def parse_payload(payload: Column) -> Column:
     return F.try_parse_json(fixed)
 
 
-def _is_finite(x: Column) -> Column:
-    return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
+# A JSON value's text when it is a number, a boolean or a numeric string with
+# surrounding white space; anything else fails this check.
+_VALUE_TEXT = r"^\s*[-+.0-9eE]+\s*$|^(true|false)$"
 
 
-def assess_value(item: Column) -> Column:
-    """struct(state, value) of one feature given as a VARIANT (SQL NULL when absent).
+def assess_value(item: Column) -> tuple[Column, Column]:
+    """(state code, value) of one feature given as a VARIANT (SQL NULL when absent).
 
-    state is 'ok', 'missing' or 'invalid'. Valid values are finite JSON numbers,
-    true (1) and false (0), and strings that read as a decimal number after
-    trimming white space.
+    Codes: 0 ok, 1 missing, 2 invalid. Valid values are finite JSON numbers, true
+    (1) and false (0), and strings that read as a decimal number after trimming
+    white space. Casting the VARIANT to double accepts exactly those and also
+    lenient spellings of numbers in strings, which the text check rejects; a JSON
+    null, array or object casts to NULL, and a string "true" casts to NULL.
     """
-    kind = F.schema_of_variant(item)
-    text = F.regexp_replace(F.try_variant_get(item, "$", "string"), r"^\s+|\s+$", "")
-    is_number = F.lit(False)
-    for t in _NUMERIC_TYPES:
-        is_number = is_number | kind.startswith(t)
-    value = (
-        F.when(kind == "BOOLEAN", F.try_variant_get(item, "$", "boolean").cast("double"))
-        .when(kind == "STRING", F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
-        .when(is_number, F.try_variant_get(item, "$", "double"))
-    )
-    state = F.when(item.isNull(), F.lit("missing")).when(_is_finite(value), F.lit("ok")).otherwise(
-        F.lit("invalid")
+    number = item.try_cast("double")
+    text = item.try_cast("string")
+    ok = (F.abs(number) < F.lit(float("inf"))) & text.rlike(_VALUE_TEXT)
+    code = F.when(item.isNull(), F.lit(1)).when(ok, F.lit(0)).otherwise(F.lit(2))
+    return code, F.when(ok, number)
+
+
+def route_model(model: Column) -> Column:
+    """``random_forest`` only when the payload's ``model`` (a VARIANT) is exactly
+    that string; ``logistic`` otherwise (absent, null, another type or spelling)."""
+    return F.when(F.to_json(model) == F.lit(f'"{RANDOM_FOREST}"'), F.lit(RANDOM_FOREST)).otherwise(
+        F.lit(LOGISTIC)
     )
-    return F.struct(state.alias("state"), F.when(state == "ok", value).alias("value"))
 
 
-def route_model(v: Column) -> Column:
-    """``random_forest`` only for exactly that string; ``logistic`` otherwise."""
-    chosen = F.when(
-        F.schema_of_variant(F.try_variant_get(v, "$.model", "variant")) == "STRING",
-        F.try_variant_get(v, "$.model", "string"),
-    )
-    return F.when(chosen == F.lit(RANDOM_FOREST), F.lit(RANDOM_FOREST)).otherwise(F.lit(LOGISTIC))
+def first_problem(codes: list[Column]) -> Column:
+    """The error of the first feature, in feature order, whose code is not 0."""
+    err = F.lit(None).cast("string")
+    for name, code in reversed(list(zip(S.MODEL_FEATURES, codes))):
+        err = (
+            F.when(code == 1, F.lit(f"Missing field: '{name}'"))
+            .when(code == 2, F.lit(f"Invalid field: '{name}'"))
+            .otherwise(err)
+        )
+    return err
 
 
-def first_problem(assessed: Column) -> Column:
-    """The error of the first feature, in feature order, whose state is not ok."""
-    names = F.array(*[F.lit(n) for n in S.MODEL_FEATURES])
-    idx = F.array_position(F.transform(assessed, lambda x: x["state"] != F.lit("ok")), True)
-    state = F.element_at(assessed, F.greatest(idx, F.lit(1)).cast("int"))["state"]
-    prefix = F.when(state == "missing", F.lit("Missing field: '")).otherwise(F.lit("Invalid field: '"))
-    return F.when(idx > 0, F.concat(prefix, F.element_at(names, idx.cast("int")), F.lit("'")))
+_ITEMS = "struct<" + ",".join(f"{n}:variant" for n in S.MODEL_FEATURES + ["model"]) + ">"
 
 
 def assess_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``model`` (route), ``features`` (24 doubles, NULL when rejected) and
     ``error`` (NULL when accepted).
 
-    The 24 values are pulled into one array and assessed by one lambda, which
-    keeps the generated code small however many features there are.
+    The payload is parsed once and its 24 values pulled out together by one cast
+    of the VARIANT to a struct; each value then takes a few compiled expressions.
     """
-    with_v = requests.withColumn("_v", parse_payload(F.col(payload)))
-    v = F.col("_v")
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    items = F.array(*[F.try_variant_get(v, f"$.{n}", "variant") for n in S.MODEL_FEATURES])
-    assessed = with_v.withColumn("_a", F.transform(items, assess_value))
-    a = F.col("_a")
-    error = F.when(~is_object, F.lit(MALFORMED)).otherwise(first_problem(a))
-    out = assessed.withColumns({"model": route_model(v), "error": error})
-    features = F.transform(a, lambda x: x["value"])
-    return out.withColumn("features", F.when(F.col("error").isNull(), features)).drop("_v", "_a")
+    v = parse_payload(F.col(payload))
+    # Valid JSON whose text opens with a brace is an object.
+    is_object = v.isNotNull() & F.coalesce(F.col(payload).rlike(r"^\s*\{"), F.lit(False))
+    parsed = requests.withColumns({"_is_object": is_object, "_items": F.try_variant_get(v, "$", _ITEMS)})
+    parsed = parsed.withColumn("_model", route_model(F.col("_items.model")))
+    assessed = [assess_value(F.col(f"_items.{n}")) for n in S.MODEL_FEATURES]
+    with_codes = parsed.withColumns(
+        {
+            "_codes": F.array(*[code for code, _ in assessed]),
+            "_values": F.array(*[value for _, value in assessed]),
+        }
+    )
+    codes = [F.col("_codes")[i] for i in range(len(S.MODEL_FEATURES))]
+    error = F.when(~F.col("_is_object"), F.lit(MALFORMED)).otherwise(first_problem(codes))
+    out = with_codes.withColumns({"model": F.col("_model"), "error": error})
+    out = out.withColumn("features", F.when(F.col("error").isNull(), F.col("_values")))
+    return out.drop("_is_object", "_model", "_items", "_codes", "_values")
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -204,11 +207,8 @@ def what_if_forecast(forms: DataFrame, logistic: PipelineModel) -> DataFrame:
     """Score form submissions with the logistic model and format the message the
     form shows; a NULL input yields the service's error for the first NULL feature."""
     expanded = expand_what_if(forms)
-    states = F.transform(
-        F.col("features"),
-        lambda x: F.struct(F.when(x.isNull(), F.lit("invalid")).otherwise(F.lit("ok")).alias("state")),
-    )
-    assessed = expanded.withColumns({"error": first_problem(states), "model": F.lit(LOGISTIC)})
+    codes = [F.when(F.col("features")[i].isNull(), F.lit(2)).otherwise(F.lit(0)) for i in range(len(S.MODEL_FEATURES))]
+    assessed = expanded.withColumns({"error": first_problem(codes), "model": F.lit(LOGISTIC)})
     scored = score_assessed(assessed, {LOGISTIC: logistic}, ["submission_id"])
     percent = F.format_string("%.2f", F.col("probability_of_fog") * F.lit(100.0))
     message = F.when(
