@@ -9,7 +9,7 @@ from brume import schemas as S
 from brume.functions.calendar import season_of_month
 from brume.operators.features import series_order
 from brume.operators.series import PART, DEFAULT_PART_ROWS, own_rows, series_window, split_series
-from brume.operators.sizing import join_small
+from brume.operators.sizing import join_small, settle
 
 
 def daily_station_summary(features: DataFrame) -> DataFrame:
@@ -75,7 +75,6 @@ def _with_previous_label(features: DataFrame, part_rows: int) -> DataFrame:
         {
             "_prev_foggy": F.lag("is_foggy", 1).over(w),
             "_prev_time": F.lag("timestamp_dt", 1).over(w),
-            "_has_prev": F.lag(F.lit(True), 1).over(w),
         }
     )
 
@@ -98,35 +97,44 @@ def fog_episodes(features: DataFrame, part_rows: int = DEFAULT_PART_ROWS) -> Dat
     """Maximal runs of consecutive foggy reports per station, with first and last
     time, report count and duration in minutes.
 
-    A run starts at a foggy report whose predecessor is not foggy. Runs are numbered
-    by counting starts: within a part by a running sum, across parts by adding the
-    starts of earlier parts (a prefix sum over one row per part). Runs then
-    aggregate by number, combining partially, so a long run is never gathered in
-    one place.
+    A run starts at a foggy report whose predecessor is not foggy. Within each part
+    of a station's series, foggy reports are grouped into run fragments by a running
+    count of starts (fragment 0 continues a run from an earlier part). Fragments are
+    far fewer than reports and are computed once and settled; a prefix sum of
+    starts over the parts numbers them globally, and fragments with the same number
+    merge into one episode. A long run is never gathered in one place.
     """
     marked = _with_previous_label(features, part_rows)
     start = F.col("is_foggy") & ~F.coalesce(F.col("_prev_foggy"), F.lit(False))
     w = series_window("station_id", series_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     counted = own_rows(
-        marked.withColumn("_start", start).withColumn(
+        marked.withColumn(
             "_local_run",
-            F.sum(F.when(F.col("_start") & ~F.col("_series_context"), 1).otherwise(0)).over(w),
+            F.sum(F.when(start & ~F.col("_series_context"), 1).otherwise(0)).over(w),
         )
     ).filter(F.col("is_foggy"))
-    per_part = counted.groupBy("station_id", PART).agg(F.count_if(F.col("_start")).alias("_starts"))
-    offsets = per_part.withColumn(
-        "_offset",
-        F.sum("_starts").over(
-            Window.partitionBy("station_id").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-        ),
-    ).select("station_id", PART, F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    numbered = join_small(counted, offsets, ["station_id", PART]).withColumn(
+    fragments = settle(
+        counted.groupBy("station_id", PART, "_local_run").agg(
+            F.min("timestamp_dt").alias("start_time"),
+            F.max("timestamp_dt").alias("end_time"),
+            F.count(F.lit(1)).alias("reports"),
+        )
+    )
+    starts = F.max(F.col("_local_run")).over(Window.partitionBy("station_id", PART))
+    before = Window.partitionBy("station_id").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+    per_part = (
+        fragments.select("station_id", PART, starts.alias("_starts"))
+        .distinct()
+        .withColumn("_offset", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
+        .drop("_starts")
+    )
+    numbered = join_small(fragments, per_part, ["station_id", PART]).withColumn(
         "_episode", F.col("_offset") + F.col("_local_run")
     )
     episodes = numbered.groupBy("station_id", "_episode").agg(
-        F.min("timestamp_dt").alias("start_time"),
-        F.max("timestamp_dt").alias("end_time"),
-        F.count(F.lit(1)).alias("reports"),
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.sum("reports").cast("bigint").alias("reports"),
     )
     minutes = (
         F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(F.col("start_time").cast("timestamp"))
@@ -143,24 +151,20 @@ def _complete(df: DataFrame, columns: list[str] = S.TRAINING_COLUMNS):
     return cond
 
 
-def station_evening_coverage(labels: DataFrame, training: DataFrame) -> DataFrame:
+def station_evening_coverage(evenings: DataFrame) -> DataFrame:
     """Per station with evening reports: evenings, labelled evenings, evenings with
-    a feature row, with a label, and complete (no NULL column)."""
-    by_labels = labels.groupBy("station_id").agg(
+    a feature row, with a label, and complete (no NULL training column).
+
+    ``evenings`` is the per-evening table of :func:`brume.operators.evenings.training_of`,
+    so labels and training rows come from one aggregation and one station pass.
+    """
+    has_row = F.col("_has_row")
+    return evenings.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("evenings"),
-        F.count_if(F.col("is_foggy_at_7pm").isNotNull()).alias("labelled"),
-    )
-    by_training = training.groupBy("station_id").agg(
-        F.count(F.lit(1)).alias("with_features"),
-        F.count_if(F.col("is_foggy_at_7pm").isNotNull()).alias("with_label"),
-        F.count_if(_complete(training)).alias("complete"),
-    )
-    joined = by_labels.join(by_training, "station_id", "left")
-    return joined.select(
-        "station_id",
-        "evenings",
-        "labelled",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("with_features", "with_label", "complete")],
+        F.count_if(F.col("_evening_label").isNotNull()).alias("labelled"),
+        F.count_if(has_row).alias("with_features"),
+        F.count_if(has_row & F.col("is_foggy_at_7pm").isNotNull()).alias("with_label"),
+        F.count_if(has_row & _complete(evenings)).alias("complete"),
     )
 
 

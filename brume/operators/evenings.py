@@ -8,7 +8,7 @@ much smaller input than the feature table, and each step is a single
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume import schemas as S
@@ -79,14 +79,15 @@ def evening_gaps(features: DataFrame) -> DataFrame:
     )
 
 
-def evening_rows(features: DataFrame, threshold: float = FOG_THRESHOLD, hour: int = TARGET_HOUR) -> DataFrame:
-    """Today's part of the training table: one row per station-evening having a
-    complete report, with the evening label and the features of the report nearest
-    ``hour`` (whole local hours, then earliest time, then series order).
+def evening_summary(features: DataFrame, hour: int = TARGET_HOUR) -> DataFrame:
+    """One row per (local_date, station_id) with evening-window reports: window
+    rows, complete rows, labelled and foggy counts, and ``_pick``, the feature row
+    of the complete report nearest ``hour`` (whole local hours, then earliest time,
+    then series order), NULL when no report is complete.
 
-    One aggregation: the counts and the pick of the feature row are computed
-    together. The pick is a minimum over a struct whose leading fields are the
-    ordering keys, so it combines partially like any other minimum.
+    Labels, gaps and training rows all derive from this one aggregation. The pick is
+    a minimum over a struct whose leading fields are the ordering keys, so it
+    combines partially like any other minimum.
     """
     window_rows = evening_window(features)
     if SERIES_POSITION in features.columns:
@@ -100,12 +101,51 @@ def evening_rows(features: DataFrame, threshold: float = FOG_THRESHOLD, hour: in
         *[t.alias(f"_tie{i}") for i, t in enumerate(tie)],
         F.struct(*[F.col(c) for c in carried]).alias("row"),
     )
-    agg = window_rows.groupBy("local_date", "station_id").agg(
+    return window_rows.groupBy("local_date", "station_id").agg(
+        F.count(F.lit(1)).alias("total_points"),
+        F.count_if(_core_present()).alias("valid_points"),
         F.count_if(F.col("is_foggy").isNotNull()).alias("total_valid_points"),
         F.count_if(F.col("is_foggy")).alias("foggy_points"),
         F.min(F.when(_core_present(), pick)).alias("_pick"),
     )
-    labelled = evening_labels_from_counts(agg.filter(F.col("_pick").isNotNull()), threshold)
+
+
+def labels_of(summary: DataFrame, threshold: float = FOG_THRESHOLD) -> DataFrame:
+    return evening_labels_from_counts(summary, threshold).select(
+        "local_date", "station_id", "total_valid_points", "foggy_points", "fog_fraction", "is_foggy_at_7pm"
+    )
+
+
+def gaps_of(summary: DataFrame) -> DataFrame:
+    return summary.filter(F.col("valid_points") == 0).select(
+        "local_date", "station_id", "total_points", "valid_points"
+    )
+
+
+def training_of(summary: DataFrame, threshold: float = FOG_THRESHOLD) -> DataFrame:
+    """The 29 training columns for every station-evening of ``summary``; rows without
+    a feature row keep NULL features and ``_has_row`` false, so the yesterday
+    lookup can tell a missing training row from a missing day."""
+    labelled = evening_labels_from_counts(summary, threshold)
+    today = labelled.select(
+        "local_date",
+        "station_id",
+        *[F.col(f"_pick.row.{c}").alias(c) for c in S.EVENING_FEATURE_COLUMNS if c != "month"],
+        F.col("_pick.row.season").alias("season"),
+        F.month("local_date").cast("bigint").alias("month"),
+        F.when(F.col("_pick").isNotNull(), F.col("is_foggy_at_7pm")).alias("is_foggy_at_7pm"),
+        F.when(F.col("_pick").isNotNull(), F.col("fog_fraction")).alias("fog_fraction"),
+        F.col("_pick").isNotNull().alias("_has_row"),
+        F.col("is_foggy_at_7pm").alias("_evening_label"),
+        F.col("valid_points").alias("_valid_points"),
+    )
+    return attach_yesterday(today)
+
+
+def evening_rows(features: DataFrame, threshold: float = FOG_THRESHOLD, hour: int = TARGET_HOUR) -> DataFrame:
+    """Today's part of the training table: station-evenings having a complete report,
+    with the evening label and the nearest-hour feature row, without yesterday."""
+    labelled = evening_labels_from_counts(evening_summary(features, hour).filter(F.col("_pick").isNotNull()), threshold)
     return labelled.select(
         "local_date",
         "station_id",
@@ -119,9 +159,24 @@ def evening_rows(features: DataFrame, threshold: float = FOG_THRESHOLD, hour: in
 
 def attach_yesterday(today: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Add the previous calendar day's temperature, dew point, humidity, visibility
-    and label from ``history`` (default: ``today`` itself). All five are NULL when that
-    day has no row or no known label."""
-    history = today if history is None else history
+    and label. All five are NULL when that day has no row or no known label.
+
+    Without ``history`` they come from ``today`` itself: the previous row of the
+    same station in date order, used only when it is the day before. A station has
+    at most one row per day, so this window's groups are bounded by the number of
+    days, and the evening table is computed once instead of twice for a self-join.
+    With ``history`` (a stored earlier build) it is a left join on the day before.
+    """
+    if history is None:
+        w = Window.partitionBy("station_id").orderBy("local_date")
+        prev = F.lag(
+            F.struct(F.col("local_date").alias("d"), *[F.col(src).alias(name) for name, src in S.YESTERDAY_SPECS])
+        ).over(w)
+        usable = (prev["d"] == F.date_sub(F.col("local_date"), 1)) & prev["is_foggy_at_7pm_yesterday"].isNotNull()
+        # A day without a training row has no label to copy, which the check above covers.
+        return today.withColumn("_prev", prev).withColumns(
+            {name: F.when(F.col("_prev")["d"].isNotNull() & usable, F.col("_prev")[name]) for name, _ in S.YESTERDAY_SPECS}
+        ).drop("_prev")
     yesterday = history.filter(F.col(S.LABEL_COLUMN).isNotNull()).select(
         F.date_add("local_date", 1).alias("local_date"),
         "station_id",
@@ -134,10 +189,17 @@ def build_training_table(features: DataFrame, threshold: float = FOG_THRESHOLD)
     """Features to the 29-column training table, one row per station-evening.
 
     ``season`` is the feature row's season; ``month`` comes from the local date.
-    Yesterday's columns come from the same build (a self-join on the previous day).
+    Yesterday's columns come from the same build.
     """
-    today = evening_rows(features, threshold)
-    return attach_yesterday(today).select(*S.TRAINING_COLUMNS)
+    training = training_of(evening_summary(features), threshold)
+    return training.filter(F.col("_has_row")).select(*S.TRAINING_COLUMNS)
+
+
+def training_without_gaps(features: DataFrame, threshold: float = FOG_THRESHOLD) -> DataFrame:
+    """The training table without the station-days that are evening gaps, from one
+    summary: a gap day has no complete report, so the filter is on the same rows."""
+    evenings = training_of(evening_summary(features), threshold)
+    return evenings.filter(F.col("_has_row") & (F.col("_valid_points") > 0)).select(*S.TRAINING_COLUMNS)
 
 
 def exclude_gaps(training: DataFrame, gaps: DataFrame) -> DataFrame:

@@ -52,9 +52,7 @@ def evening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exclude_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table without the station-days listed by ``evening_gaps``."""
-    features = P.feature_reports_with_position(spark, data_dir)
-    training = evenings.build_training_table(features)
-    return evenings.exclude_gaps(training, evenings.evening_gaps(features))
+    return evenings.training_without_gaps(P.feature_reports_with_position(spark, data_dir))
 
 
 # Raw-report checks.
@@ -171,8 +169,7 @@ def fog_rate_by_dewpoint_spread(spark: SparkSession, data_dir: str) -> DataFrame
 def station_evening_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, how many evenings survive each step toward training."""
     features = P.feature_reports_with_position(spark, data_dir)
-    labels = evenings.evening_fog_labels(features)
-    return climate.station_evening_coverage(labels, evenings.build_training_table(features))
+    return climate.station_evening_coverage(evenings.training_of(evenings.evening_summary(features)))
 
 
 def training_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
