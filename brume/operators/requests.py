@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from brume import schemas as S
 from brume.ml.train import LOGISTIC, RANDOM_FOREST, class_one_probability
+from brume.session import shared_dir
 
 MALFORMED = "Malformed request"
 STATUS_OK = 200
@@ -48,8 +49,8 @@ def parse_payload(payload: Column) -> Column:
 _VALUE_TEXT = r"^\s*[-+.0-9eE]+\s*$|^(true|false)$"
 
 
-def assess_value(item: Column) -> tuple[Column, Column]:
-    """(state code, value) of one feature given as a VARIANT (SQL NULL when absent).
+def assess_value(item: Column) -> Column:
+    """struct(code, value) of one feature given as a VARIANT (SQL NULL when absent).
 
     Codes: 0 ok, 1 missing, 2 invalid. Valid values are finite JSON numbers, true
     (1) and false (0), and strings that read as a decimal number after trimming
@@ -58,10 +59,9 @@ def assess_value(item: Column) -> tuple[Column, Column]:
     null, array or object casts to NULL, and a string "true" casts to NULL.
     """
     number = item.try_cast("double")
-    text = item.try_cast("string")
-    ok = (F.abs(number) < F.lit(float("inf"))) & text.rlike(_VALUE_TEXT)
+    ok = (F.abs(number) < F.lit(float("inf"))) & item.try_cast("string").rlike(_VALUE_TEXT)
     code = F.when(item.isNull(), F.lit(1)).when(ok, F.lit(0)).otherwise(F.lit(2))
-    return code, F.when(ok, number)
+    return F.struct(code.alias("code"), F.when(ok, number).alias("value"))
 
 
 def route_model(model: Column) -> Column:
@@ -72,16 +72,18 @@ def route_model(model: Column) -> Column:
     )
 
 
-def first_problem(codes: list[Column]) -> Column:
-    """The error of the first feature, in feature order, whose code is not 0."""
-    err = F.lit(None).cast("string")
-    for name, code in reversed(list(zip(S.MODEL_FEATURES, codes))):
-        err = (
-            F.when(code == 1, F.lit(f"Missing field: '{name}'"))
-            .when(code == 2, F.lit(f"Invalid field: '{name}'"))
-            .otherwise(err)
-        )
-    return err
+def first_problem(assessed: Column) -> Column:
+    """The error of the first feature, in feature order, whose code is not 0.
+
+    ``assessed`` is the array of (code, value) structs. The first bad position
+    comes from ``array_position`` and the name from one lookup, so the expression
+    stays small for any number of features.
+    """
+    names = F.array(*[F.lit(n) for n in S.MODEL_FEATURES])
+    idx = F.array_position(F.transform(assessed, lambda a: a["code"] != 0), True).cast("int")
+    code = F.element_at(assessed, F.greatest(idx, F.lit(1)))["code"]
+    prefix = F.when(code == 1, F.lit("Missing field: '")).otherwise(F.lit("Invalid field: '"))
+    return F.when(idx > 0, F.concat(prefix, F.element_at(names, F.greatest(idx, F.lit(1))), F.lit("'")))
 
 
 _ITEMS = "struct<" + ",".join(f"{n}:variant" for n in S.MODEL_FEATURES + ["model"]) + ">"
@@ -99,35 +101,40 @@ def assess_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
     is_object = v.isNotNull() & F.coalesce(F.col(payload).rlike(r"^\s*\{"), F.lit(False))
     parsed = requests.withColumns({"_is_object": is_object, "_items": F.try_variant_get(v, "$", _ITEMS)})
     parsed = parsed.withColumn("_model", route_model(F.col("_items.model")))
-    assessed = [assess_value(F.col(f"_items.{n}")) for n in S.MODEL_FEATURES]
-    with_codes = parsed.withColumns(
-        {
-            "_codes": F.array(*[code for code, _ in assessed]),
-            "_values": F.array(*[value for _, value in assessed]),
-        }
+    items = F.array(*[F.col(f"_items.{n}") for n in S.MODEL_FEATURES])
+    assessed = parsed.withColumn("_a", F.transform(items, assess_value))
+    error = F.when(~F.col("_is_object"), F.lit(MALFORMED)).otherwise(first_problem(F.col("_a")))
+    out = assessed.withColumns({"model": F.col("_model"), "error": error})
+    out = out.withColumn(
+        "features", F.when(F.col("error").isNull(), F.transform(F.col("_a"), lambda a: a["value"]))
     )
-    codes = [F.col("_codes")[i] for i in range(len(S.MODEL_FEATURES))]
-    error = F.when(~F.col("_is_object"), F.lit(MALFORMED)).otherwise(first_problem(codes))
-    out = with_codes.withColumns({"model": F.col("_model"), "error": error})
-    out = out.withColumn("features", F.when(F.col("error").isNull(), F.col("_values")))
-    return out.drop("_is_object", "_model", "_items", "_codes", "_values")
+    return out.drop("_is_object", "_model", "_items", "_a")
+
+
+def rows_where(df: DataFrame, condition: Column, columns: list) -> DataFrame:
+    """``columns`` of the rows where ``condition`` holds.
+
+    Written as a generator over a one-element array rather than a filter: the
+    optimizer pushes a filter below the projection that computes its condition and
+    would evaluate the whole payload assessment twice, but it does not push through
+    a generator, so each row is assessed once.
+    """
+    return df.select(F.inline(F.filter(F.array(F.struct(*columns)), lambda _: condition)))
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Accepted requests: id, arrival time, routed model and the 24 features."""
-    return (
-        assess_requests(requests)
-        .filter(F.col("error").isNull())
-        .select("request_id", "received_at", "model", "features")
-    )
+    assessed = assess_requests(requests)
+    return rows_where(assessed, F.col("error").isNull(), ["request_id", "received_at", "model", "features"])
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Rejected requests with the service's error message and status 400."""
-    return (
-        assess_requests(requests)
-        .filter(F.col("error").isNotNull())
-        .select("request_id", "received_at", "error", F.lit(STATUS_BAD).alias("status"))
+    assessed = assess_requests(requests)
+    return rows_where(
+        assessed,
+        F.col("error").isNotNull(),
+        ["request_id", "received_at", "error", F.lit(STATUS_BAD).alias("status")],
     )
 
 
@@ -138,10 +145,12 @@ def _feature_columns(features: Column) -> list[Column]:
 def score_assessed(assessed: DataFrame, models: dict[str, PipelineModel], keys: list[str]) -> DataFrame:
     """Score assessed requests: each accepted row by its routed model and that
     model's own scaler; rejected rows keep their error with status 400."""
-    accepted = assessed.filter(F.col("error").isNull())
     parts = []
     for name, model in models.items():
-        rows = accepted.filter(F.col("model") == F.lit(name)).select(*keys, "model", *_feature_columns(F.col("features")))
+        routed = rows_where(
+            assessed, F.col("error").isNull() & (F.col("model") == F.lit(name)), [*keys, "model", "features"]
+        )
+        rows = routed.select(*keys, "model", *_feature_columns(F.col("features")))
         scored = class_one_probability(model, rows)
         parts.append(
             scored.select(
@@ -152,12 +161,16 @@ def score_assessed(assessed: DataFrame, models: dict[str, PipelineModel], keys:
                 F.lit(STATUS_OK).alias("status"),
             )
         )
-    rejected = assessed.filter(F.col("error").isNotNull()).select(
-        *keys,
-        F.lit(None).cast("string").alias("model"),
-        F.lit(None).cast("double").alias("probability_of_fog"),
-        "error",
-        F.lit(STATUS_BAD).alias("status"),
+    rejected = rows_where(
+        assessed,
+        F.col("error").isNotNull(),
+        [
+            *keys,
+            F.lit(None).cast("string").alias("model"),
+            F.lit(None).cast("double").alias("probability_of_fog"),
+            "error",
+            F.lit(STATUS_BAD).alias("status"),
+        ],
     )
     out = rejected
     for p in parts:
@@ -167,8 +180,17 @@ def score_assessed(assessed: DataFrame, models: dict[str, PipelineModel], keys:
 
 def score_requests(requests: DataFrame, models: dict[str, PipelineModel]) -> DataFrame:
     """One result row per request: routed model and probability (4 decimals), or
-    the error with status 400."""
-    return score_assessed(assess_requests(requests), models, ["request_id", "received_at"])
+    the error with status 400.
+
+    In batch, the compact assessment (ids, route, error, 24 numbers) is computed
+    once and checkpointed, since the accepted rows of each route and the rejected
+    rows are read from it separately; a stream's micro-batches are scored directly.
+    """
+    assessed = assess_requests(requests).drop("payload")
+    if not assessed.isStreaming:
+        shared_dir(assessed.sparkSession)
+        assessed = assessed.checkpoint()
+    return score_assessed(assessed, models, ["request_id", "received_at"])
 
 
 def expand_what_if(forms: DataFrame) -> DataFrame:
@@ -207,8 +229,11 @@ def what_if_forecast(forms: DataFrame, logistic: PipelineModel) -> DataFrame:
     """Score form submissions with the logistic model and format the message the
     form shows; a NULL input yields the service's error for the first NULL feature."""
     expanded = expand_what_if(forms)
-    codes = [F.when(F.col("features")[i].isNull(), F.lit(2)).otherwise(F.lit(0)) for i in range(len(S.MODEL_FEATURES))]
-    assessed = expanded.withColumns({"error": first_problem(codes), "model": F.lit(LOGISTIC)})
+    states = F.transform(
+        F.col("features"),
+        lambda x: F.struct(F.when(x.isNull(), F.lit(2)).otherwise(F.lit(0)).alias("code")),
+    )
+    assessed = expanded.withColumns({"error": first_problem(states), "model": F.lit(LOGISTIC)})
     scored = score_assessed(assessed, {LOGISTIC: logistic}, ["submission_id"])
     percent = F.format_string("%.2f", F.col("probability_of_fog") * F.lit(100.0))
     message = F.when(

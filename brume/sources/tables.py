@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 # Scans smaller than this are left as they are, however few their splits.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
+SPREAD_MIN_BYTES = 256 * 1024
 
 
 def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
