@@ -103,16 +103,22 @@ def _features_of(observations: DataFrame) -> DataFrame:
 
 
 def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store features over the bulk observations, merge the downloaded files, then
-    refresh only what the merge touched; returns the refreshed stored table."""
+    """Load the bulk reports into the stored observation table and build the stored
+    feature table from it; then apply the downloaded files to the observations and
+    refresh only the features the merge touched. Returns the refreshed feature table.
+    """
     use_utc(spark)
-    before = _bulk(spark, data_dir)
-    after = _merged(spark, data_dir)
-    table = ST.VersionedTable(spark, work_dir(spark, data_dir, "features_incremental", spark.sparkContext.applicationId))
-    table.write(_features_of(before), sort_by=["station_id", "timestamp_dt"])
-    refreshed = MG.incremental_feature_refresh(table.read(), before, after)
-    table.write(refreshed, sort_by=["station_id", "timestamp_dt"])
-    return table.read().select(*S.FEATURE_COLUMNS)
+    base = work_dir(spark, data_dir, "incremental", spark.sparkContext.applicationId)
+    store = ObservationStore(spark, f"{base}/observations")
+    features = ST.VersionedTable(spark, f"{base}/features")
+    bulk_version = store.load_bulk(tables.raw_reports(spark, data_dir))
+    features.write(_features_of(store.table.read(bulk_version)), sort_by=["station_id", "timestamp_dt"])
+    merged_version = store.apply(RF.parse_report_files(tables.report_files(spark, data_dir)))
+    refreshed = MG.incremental_feature_refresh(
+        features.read(), store.table.read(bulk_version), store.table.read(merged_version)
+    )
+    features.write(refreshed, sort_by=["station_id", "timestamp_dt"])
+    return features.read().select(*S.FEATURE_COLUMNS)
 
 
 def training_rows_changed_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,3 +51,20 @@ def test_stream_rerun_adds_nothing(spark):
     first = ST.stream_stage_reports(spark, folder).count()
     second = ST.stream_stage_reports(spark, folder).count()
     assert first == second
+
+
+def test_applying_files_twice_changes_nothing(spark, scratch):
+    from brume.sources import report_files as RF
+    from brume.sources import tables
+
+    folder = _folder("odd")
+    store = FJ.ObservationStore(spark, f"{scratch}/observations")
+    store.load_bulk(tables.raw_reports(spark, folder))
+    parsed = RF.parse_report_files(tables.report_files(spark, folder))
+    store.apply(parsed)
+    once = store.read()
+    store.apply(parsed)
+    twice = store.read()
+    assert once.count() == twice.count()
+    assert once.exceptAll(twice).count() == 0
+    assert twice.filter("source = 'file'").count() > 0
