@@ -30,6 +30,28 @@ def rename_columns(df: DataFrame, mapping: dict[str, str] = S.RAW_TO_CLEAN) -> D
     return df.withColumnsRenamed(mapping)
 
 
+def coerce_numeric(df: DataFrame, columns: list[str], strict: bool = True) -> DataFrame:
+    """Parse text columns to double after turning the missing marker into NULL.
+
+    Strict parsing fails the job on any other text (the ANSI cast raises); lenient
+    parsing gives NULL for text that is not a finite decimal number.
+    """
+    out = {}
+    for c in columns:
+        text = missing_marker_to_null(F.col(c))
+        out[c] = text.cast("double") if strict else parse_decimal(text)
+    return df.withColumns(out)
+
+
+def coerce_strings(df: DataFrame, columns: list[str], missing: str | None = None) -> DataFrame:
+    """Make columns text; ``missing`` (for example ``<NA>``) replaces NULL when given."""
+    out = {}
+    for c in columns:
+        text = F.col(c).cast("string")
+        out[c] = F.coalesce(text, F.lit(missing)) if missing is not None else text
+    return df.withColumns(out)
+
+
 def clean_column(raw_name: str) -> Column:
     """Expression turning one raw text field into its clean, typed column."""
     clean_name = S.RAW_TO_CLEAN[raw_name]

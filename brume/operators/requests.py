@@ -225,6 +225,16 @@ def fill_form_defaults(forms: DataFrame) -> DataFrame:
     return forms.fillna(dict(zip(FORM_INPUTS, FORM_DEFAULTS)))
 
 
+def format_probability(df: DataFrame) -> DataFrame:
+    """Add ``message``: the probability as a percentage with two decimals, as the
+    form shows it, or ``Error: `` and the error text."""
+    percent = F.format_string("%.2f", F.col("probability_of_fog") * F.lit(100.0))
+    message = F.when(
+        F.col("error").isNull(), F.concat(F.lit(FORM_MESSAGE_PREFIX), percent, F.lit("%"))
+    ).otherwise(F.concat(F.lit("Error: "), F.col("error")))
+    return df.withColumn("message", message)
+
+
 def what_if_forecast(forms: DataFrame, logistic: PipelineModel) -> DataFrame:
     """Score form submissions with the logistic model and format the message the
     form shows; a NULL input yields the service's error for the first NULL feature."""
@@ -235,11 +245,7 @@ def what_if_forecast(forms: DataFrame, logistic: PipelineModel) -> DataFrame:
     )
     assessed = expanded.withColumns({"error": first_problem(states), "model": F.lit(LOGISTIC)})
     scored = score_assessed(assessed, {LOGISTIC: logistic}, ["submission_id"])
-    percent = F.format_string("%.2f", F.col("probability_of_fog") * F.lit(100.0))
-    message = F.when(
-        F.col("error").isNull(), F.concat(F.lit(FORM_MESSAGE_PREFIX), percent, F.lit("%"))
-    ).otherwise(F.concat(F.lit("Error: "), F.col("error")))
-    return scored.select("submission_id", "probability_of_fog", message.alias("message"))
+    return format_probability(scored).select("submission_id", "probability_of_fog", "message")
 
 
 def request_error_summary(rejected: DataFrame) -> DataFrame:

@@ -68,3 +68,35 @@ def test_applying_files_twice_changes_nothing(spark, scratch):
     assert once.count() == twice.count()
     assert once.exceptAll(twice).count() == 0
     assert twice.filter("source = 'file'").count() > 0
+
+
+def test_landed_files_read_back_as_parsed_lines(spark, scratch):
+    """Landing the latest downloads and reading the folder as CSV gives the same
+    report lines as parsing those bodies directly."""
+    from pyspark.sql import functions as F
+
+    from brume import schemas as S
+    from brume.sources import report_files as RF
+    from brume.sources import tables
+
+    folder = _folder("sf0.01")
+    files = tables.report_files(spark, folder)
+    RF.land_report_files(files, f"{scratch}/landing").collect()
+    landed = RF.read_raw_csv(spark, f"{scratch}/landing")
+    winners = RF.latest_fetches(files).select("fetch_id")
+    parsed = RF.parse_report_files(files.join(winners, "fetch_id", "left_semi")).select(*S.RAW_COLUMNS)
+    assert landed.count() == parsed.count()
+    assert landed.exceptAll(parsed).count() == 0
+    assert landed.filter(F.col("tmpf") == "M").count() == parsed.filter(F.col("tmpf") == "M").count()
+
+
+def test_strict_numbers_fail_on_text(spark):
+    from pyspark.errors import ArithmeticException, NumberFormatException
+
+    from brume.operators.clean import coerce_numeric
+
+    df = spark.createDataFrame([("59.0",), ("M",), ("T",)], "p01i string")
+    lenient = [r[0] for r in coerce_numeric(df, ["p01i"], strict=False).collect()]
+    assert lenient == [59.0, None, None]
+    with pytest.raises((NumberFormatException, ArithmeticException, Exception)):
+        coerce_numeric(df, ["p01i"], strict=True).collect()
