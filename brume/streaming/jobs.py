@@ -10,7 +10,9 @@ a job therefore neither loses nor repeats input.
 from __future__ import annotations
 
 import posixpath
+import sys
 
+from pyspark import cloudpickle
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,13 @@ from brume.operators.clean import clean_observations
 from brume.operators.climate import fog_onsets
 from brume.operators.evenings import evening_labels_from_counts, evening_window
 from brume.operators.features import label_fog
+from brume.operators.sizing import small_side
 from brume.operators.stage import stage_observations
 from brume.streaming.sources import run_available
 
+# _first_copy runs inside tasks; ship this module's functions with the task.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -65,20 +71,48 @@ def read_evening_labels(spark: SparkSession, sink: str) -> DataFrame:
 def onset_alert_stream(raw_stream: DataFrame, rows_sink: str, alerts_sink: str, checkpoint: str) -> None:
     """Maintain fog-onset alerts as reports arrive, late and out-of-order ones included.
 
-    Each micro-batch's labelled reports are stored (one partition per batch, so a
-    replay rewrites the same partition). The onsets of the stations present in
-    the batch are then recomputed over all their stored reports and replace those
-    stations' alert partitions, so a late report that changes what precedes an
-    onset updates the alerts instead of leaving a wrong one behind.
+    Each micro-batch's labelled reports are stored by batch and station (a replay
+    rewrites the same folder). Per station in the batch, only reports from the
+    batch's earliest time on can change their onset status, so onsets are
+    recomputed from the report just before that time onward, and that tail of the
+    station's alerts is replaced; earlier alerts are kept as they are.
     """
     labelled = label_fog(stage_observations(clean_observations(raw_stream)))
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(posixpath.join(rows_sink, f"batch={batch_id}"))
-        stations = batch.select("station_id").distinct()
-        history = spark.read.parquet(rows_sink).drop("batch").join(stations, "station_id", "left_semi")
-        alerts = fog_onsets(history)
+        batch.write.mode("overwrite").partitionBy("station_id").parquet(posixpath.join(rows_sink, f"batch={batch_id}"))
+        starts = small_side(
+            batch.groupBy("station_id").agg(
+                F.when(F.count_if(F.col("timestamp_dt").isNull()) > 0, F.lit(None))
+                .otherwise(F.min("timestamp_dt"))
+                .alias("_from")
+            )
+        )
+        history = spark.read.parquet(rows_sink).drop("batch").join(starts, "station_id")
+        before = history.filter(F.col("timestamp_dt") < F.col("_from")).groupBy("station_id").agg(
+            F.max("timestamp_dt").alias("_prev")
+        )
+        context = history.join(small_side(before), "station_id", "left").filter(
+            F.col("_from").isNull() | F.col("_prev").isNull() | (F.col("timestamp_dt") >= F.col("_prev"))
+        )
+        tail = (
+            fog_onsets(context.drop("_from", "_prev"))
+            .join(starts, "station_id")
+            .filter(F.col("_from").isNull() | (F.col("onset_time") >= F.col("_from")))
+            .drop("_from")
+        )
+        alerts = tail
+        if _exists(spark, alerts_sink):
+            kept = (
+                spark.read.parquet(alerts_sink)
+                .join(starts, "station_id")
+                .filter(F.col("_from").isNotNull() & (F.col("onset_time") < F.col("_from")))
+                .drop("_from")
+            )
+            alerts = kept.unionByName(tail)
+        # The old alerts are read from the folder being rewritten, so cut the lineage first.
+        alerts = alerts.checkpoint()
         (
             alerts.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -120,26 +154,32 @@ def request_volume_stream(requests_stream: DataFrame, sink: str, checkpoint: str
     run_available(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
 
 
+def _first_copy(key, batches, state):
+    """Per request id: emit the earliest copy the first time the id is seen."""
+    import pandas as pd
+
+    frames = list(batches)
+    if state.exists:
+        return
+    rows = pd.concat(frames, ignore_index=True)
+    order = rows.sort_values(["received_at", "sent_at", "client", "payload"], na_position="first", kind="stable")
+    state.update((True,))
+    yield order.head(1)
+
+
 def dedupe_request_stream(requests_stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Keep the first copy (earliest received_at) of each request id.
 
-    Within a micro-batch the earliest copy of each id is chosen; ids already kept
-    by earlier batches are dropped by an anti join with the sink. Each batch
-    writes its own partition, so a replayed batch rewrites identical rows.
+    Seen ids live in the stream's keyed state (one flag per id, kept in the
+    checkpoint), so a copy arriving in a later micro-batch or after a restart is
+    dropped without looking at earlier output; within a micro-batch the earliest
+    copy of an id wins. Kept rows are appended to a file sink.
     """
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        cols = batch.columns
-        first = batch.groupBy("request_id").agg(
-            F.min_by(F.struct(*cols), F.struct("received_at", "sent_at", "client", "payload")).alias("_r")
-        ).select("_r.*")
-        if _exists(spark, sink):
-            seen = spark.read.parquet(sink).filter(F.col("batch") < batch_id).select("request_id")
-            first = first.join(seen, "request_id", "left_anti")
-        first.write.mode("overwrite").parquet(posixpath.join(sink, f"batch={batch_id}"))
-
-    run_available(requests_stream.writeStream.foreachBatch(store), checkpoint)
+    schema = requests_stream.schema
+    kept = requests_stream.groupBy("request_id").applyInPandasWithState(
+        _first_copy, schema, "seen boolean", "append", "NoTimeout"
+    )
+    run_available(kept.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
 def read_deduped(spark: SparkSession, sink: str, columns: list[str]) -> DataFrame:
