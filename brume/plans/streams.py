@@ -60,7 +60,7 @@ def request_volume_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     sink, checkpoint = _paths(spark, data_dir, "request_volume")
     SJ.request_volume_stream(table_stream(spark, data_dir, "fog_requests"), sink, checkpoint)
-    return spark.read.parquet(sink)
+    return SJ.read_request_volume(spark, sink)
 
 
 def dedupe_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,11 +42,27 @@ def stage_report_stream(raw_stream: DataFrame, sink: str, checkpoint: str) -> No
     run_available(staged.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
 
 
+def upsert_partitions(updates: DataFrame, sink: str, keys: list[str], partition: str) -> None:
+    """Replace the rows of ``keys`` in ``updates`` within a table partitioned by
+    ``partition``; only the partitions that ``updates`` touches are rewritten."""
+    spark = updates.sparkSession
+    rows = updates
+    if _exists(spark, sink):
+        touched = small_side(updates.select(partition).distinct())
+        current = spark.read.parquet(sink).join(touched, partition, "left_semi")
+        kept = current.join(updates.select(*keys), keys, "left_anti")
+        rows = kept.unionByName(updates.select(*current.columns))
+    # The kept rows are read from the folder being rewritten, so cut the lineage first.
+    rows = rows.checkpoint()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(sink)
+
+
 def evening_label_stream(raw_stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Keep evening counts up to date as reports arrive, late ones included.
 
-    The per-evening counts are streaming state (one row per station-evening);
-    after each micro-batch the complete count table replaces the stored one.
+    The per-evening counts are streaming state (one row per station-evening); each
+    micro-batch emits only the evenings it changed, which replace their rows in a
+    table partitioned by month.
     """
     labelled = label_fog(stage_observations(clean_observations(raw_stream)))
     counts = (
@@ -59,13 +75,16 @@ def evening_label_stream(raw_stream: DataFrame, sink: str, checkpoint: str) -> N
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        updates = batch.withColumn("month_start", F.trunc("local_date", "month"))
+        upsert_partitions(updates, sink, ["local_date", "station_id"], "month_start")
 
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint)
 
 
 def read_evening_labels(spark: SparkSession, sink: str) -> DataFrame:
-    return evening_labels_from_counts(spark.read.parquet(sink))
+    return evening_labels_from_counts(spark.read.parquet(sink).drop("month_start")).select(
+        "local_date", "station_id", "total_valid_points", "foggy_points", "fog_fraction", "is_foggy_at_7pm"
+    )
 
 
 def onset_alert_stream(raw_stream: DataFrame, rows_sink: str, alerts_sink: str, checkpoint: str) -> None:
@@ -141,7 +160,8 @@ def score_request_stream(
 
 def request_volume_stream(requests_stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Count requests per UTC minute and outcome (route or ``rejected``) as they
-    arrive; late requests update their minute's count."""
+    arrive; late requests update their minute's count, and each micro-batch
+    rewrites only the days it touched."""
     assessed = R.assess_requests(requests_stream)
     outcome = F.when(F.col("error").isNull(), F.col("model")).otherwise(F.lit("rejected"))
     counts = assessed.groupBy(F.window("received_at", "1 minute").alias("w"), outcome.alias("outcome")).agg(
@@ -149,9 +169,16 @@ def request_volume_stream(requests_stream: DataFrame, sink: str, checkpoint: str
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("w.start").alias("window_start"), "outcome", "requests").write.mode("overwrite").parquet(sink)
+        updates = batch.select(
+            F.col("w.start").alias("window_start"), "outcome", "requests", F.to_date("w.start").alias("day")
+        )
+        upsert_partitions(updates, sink, ["window_start", "outcome"], "day")
+
+    run_available(counts.writeStream.outputMode("update").foreachBatch(store), checkpoint)
+
 
-    run_available(counts.writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+def read_request_volume(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).select("window_start", "outcome", "requests")
 
 
 def _first_copy(key, batches, state):

@@ -83,3 +83,20 @@ def test_request_dedupe_stream_across_batches(spark, scratch):
         F.min_by(F.struct(*requests.columns), F.struct("received_at", "sent_at", "client", "payload")).alias("r")
     ).select("r.*")
     _same(kept, first)
+
+
+def test_request_volume_stream_equals_batch_counts(spark, scratch):
+    from brume.operators import requests as R
+
+    requests = spark.read.parquet(f"{_folder()}/fog_requests.parquet")
+    # Spread the rows over files regardless of arrival time, so minutes recur across batches.
+    _write_parts(requests, f"{scratch}/requests", 3, F.pmod(F.col("request_id"), F.lit(3)))
+    stream = _stream(spark, requests.schema, f"{scratch}/requests")
+    SJ.request_volume_stream(stream, f"{scratch}/volume", f"{scratch}/ck_volume")
+    got = SJ.read_request_volume(spark, f"{scratch}/volume")
+    assessed = R.assess_requests(requests)
+    outcome = F.when(F.col("error").isNull(), F.col("model")).otherwise(F.lit("rejected"))
+    expected = assessed.groupBy(
+        F.date_trunc("minute", "received_at").alias("window_start"), outcome.alias("outcome")
+    ).agg(F.count(F.lit(1)).alias("requests"))
+    _same(got, expected)
