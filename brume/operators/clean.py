@@ -104,9 +104,18 @@ def numeric_parse_failures(raw: DataFrame) -> DataFrame:
     )
 
 
-def row_fingerprint(columns: list[str] = S.RAW_COLUMNS) -> Column:
-    """A struct of every raw field: equal structs are exact repeats (NULL equals NULL)."""
-    return F.struct(*[F.col(c) for c in columns])
+def row_digest(columns: list[str] = S.RAW_COLUMNS) -> Column:
+    """SHA-256 of the raw fields, encoded without ambiguity (each field as its
+    length and text, NULL as a distinct marker): equal digests mean equal rows.
+
+    Grouping by the digest instead of all fields keeps shuffle keys at 32 bytes
+    however long the coded report text is.
+    """
+    parts = [
+        F.coalesce(F.concat(F.length(F.col(c)).cast("string"), F.lit(":"), F.col(c)), F.lit("-"))
+        for c in columns
+    ]
+    return F.sha2(F.concat_ws("|", *parts), 256)
 
 
 def drop_duplicate_reports(raw: DataFrame) -> DataFrame:
@@ -121,18 +130,21 @@ def drop_duplicate_reports(raw: DataFrame) -> DataFrame:
 def conflicting_reports(raw: DataFrame) -> DataFrame:
     """Station-times reported more than once with different contents.
 
-    Two aggregation levels: distinct rows first (rows per distinct version), then
-    per (station, valid): total rows, versions and whether any version is a
+    Two aggregation levels: rows per distinct version (keyed by the row digest),
+    then per (station, valid): total rows, versions and whether any version is a
     correction (``COR`` in the coded text). Both levels combine partially on the
-    map side.
+    map side, and the coded text never travels through the shuffle.
     """
-    versions = raw.groupBy(*S.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    versions = raw.groupBy("station", "valid", row_digest().alias("_digest")).agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.max(F.coalesce(F.col("metar").contains(" COR "), F.lit(False))).alias("_cor"),
+    )
     return (
         versions.groupBy("station", "valid")
         .agg(
             F.sum("copies").cast("bigint").alias("rows"),
             F.count(F.lit(1)).alias("versions"),
-            F.coalesce(F.max(F.col("metar").contains(" COR ")), F.lit(False)).alias("corrected"),
+            F.max("_cor").alias("corrected"),
         )
         .filter(F.col("versions") >= 2)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brume import schemas as S
 from brume.functions.parsing import MISSING_MARKER
-from brume.operators.clean import clean_column
+from brume.operators.clean import clean_column, row_digest
 from brume.operators.series import DEFAULT_PART_ROWS, own_rows, series_window, split_series
 
 # Rank error of approximate quantiles, as a fraction of the row count.
@@ -151,28 +151,32 @@ def data_quality_by_station_month(raw: DataFrame) -> DataFrame:
     """Completeness per station and UTC month: reports, exact repeats, and the
     shares of rows missing temperature, humidity, visibility and sky cover.
 
-    Exact repeats are first collapsed into (distinct row, copies); the clean
-    values of a repeat equal its first copy's, so the shares weight each distinct
-    row by its copies. A large group of copies collapses map-side.
+    Rows are first counted per (station, month, row digest), so repeats collapse
+    map-side and only a 32-byte digest keys the shuffle; the missing counts are
+    plain sums carried along.
     """
-    versions = raw.groupBy(*S.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    cleaned = versions.select(*[clean_column(r) for r, _ in S.RENAMES], "_copies")
-    copies = F.col("_copies")
-
-    def share(c: str) -> Column:
-        return F.sum(F.when(F.col(c).isNull(), copies).otherwise(0)) / F.sum(copies)
-
-    return (
-        cleaned.withColumn("month_start", F.trunc(F.to_date("timestamp"), "month"))
-        .groupBy("station_id", "month_start")
-        .agg(
-            F.sum(copies).cast("bigint").alias("reports"),
-            (F.sum(copies) - F.count(F.lit(1))).cast("bigint").alias("repeated"),
-            share("temp_f").alias("missing_temp"),
-            share("humidity_percent").alias("missing_humidity"),
-            share("visibility_miles").alias("missing_visibility"),
-            share("sky_cover_1").alias("missing_sky"),
-        )
+    clean = {c: clean_column(r) for r, c in S.RENAMES if c in ("station_id", "timestamp", "temp_f",
+                                                                "humidity_percent", "visibility_miles",
+                                                                "sky_cover_1")}
+    rows = raw.select(
+        clean["station_id"],
+        F.trunc(F.to_date(clean["timestamp"]), "month").alias("month_start"),
+        row_digest().alias("_digest"),
+        *[clean[c].isNull().cast("long").alias(f"_null_{c}") for c in ("temp_f", "humidity_percent",
+                                                                       "visibility_miles", "sky_cover_1")],
+    )
+    nulls = [f"_null_{c}" for c in ("temp_f", "humidity_percent", "visibility_miles", "sky_cover_1")]
+    versions = rows.groupBy("station_id", "month_start", "_digest").agg(
+        F.count(F.lit(1)).alias("_copies"), *[F.sum(n).alias(n) for n in nulls]
+    )
+    total = F.sum("_copies")
+    return versions.groupBy("station_id", "month_start").agg(
+        total.cast("bigint").alias("reports"),
+        (total - F.count(F.lit(1))).cast("bigint").alias("repeated"),
+        (F.sum("_null_temp_f") / total).alias("missing_temp"),
+        (F.sum("_null_humidity_percent") / total).alias("missing_humidity"),
+        (F.sum("_null_visibility_miles") / total).alias("missing_visibility"),
+        (F.sum("_null_sky_cover_1") / total).alias("missing_sky"),
     )
 
 
