@@ -10,7 +10,6 @@ import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brume import schemas as S
 from brume.operators import merge as MG
