@@ -11,7 +11,7 @@ from brume.plans import files_sql as FQ
 from brume.plans import pipeline_sql as PQ
 from brume.plans import stages as SG
 from brume.plans import streams as ST
-from conftest import data_dir
+from testdata import data_dir
 from oracle import assert_same_rows
 
 CASES = [

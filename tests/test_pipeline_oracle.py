@@ -8,7 +8,7 @@ import pytest
 
 from brume.plans import pipeline as P
 from brume.plans import pipeline_sql as Q
-from conftest import data_dir
+from testdata import data_dir
 from oracle import assert_same_rows
 
 SCALES = ["sf0.01", "odd"]

@@ -12,7 +12,7 @@ from brume.operators.clean import clean_observations
 from brume.operators.evenings import build_training_table
 from brume.operators.features import build_features, feature_series
 from brume.operators.stage import stage_observations
-from conftest import data_dir
+from testdata import data_dir
 
 
 def _raw(spark):

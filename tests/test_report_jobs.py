@@ -10,7 +10,7 @@ import pytest
 from brume.plans import reports as J
 from brume.plans import reports_sql as Q
 from brume.plans import pipeline_sql as PQ
-from conftest import data_dir
+from testdata import data_dir
 from oracle import assert_same_rows, duck_rows
 
 CASES = [

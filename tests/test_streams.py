@@ -17,7 +17,7 @@ from brume.operators.evenings import evening_fog_labels
 from brume.operators.features import build_features, label_fog
 from brume.operators.stage import stage_observations
 from brume.streaming import jobs as SJ
-from conftest import data_dir
+from testdata import data_dir
 
 
 def _folder():
