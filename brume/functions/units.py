@@ -29,6 +29,13 @@ def miles_to_km(col: Column) -> Column:
 def round_half_away_to_long(col: Column) -> Column:
     """Round to the nearest whole number, halves away from zero, as BIGINT.
 
-    Non-finite or out-of-range values give NULL.
+    Uses double arithmetic only: the fractional part |x| - floor(|x|) is exact, so
+    comparing it with one half decides the rounding exactly, without the decimal
+    conversion ``round`` performs. Non-finite or out-of-range values give NULL.
     """
-    return F.round(finite_or_null(col), 0).try_cast("bigint")
+    x = finite_or_null(col)
+    whole = F.floor(F.abs(x))
+    magnitude = F.when(F.abs(x) - whole >= F.lit(0.5), whole + F.lit(1)).otherwise(whole)
+    return F.when(
+        F.abs(x) < F.lit(9.2e18), (F.signum(x) * magnitude).cast("bigint")
+    )
