@@ -25,6 +25,8 @@ PART = "_series_part"
 CONTEXT = "_series_context"
 
 DEFAULT_PART_ROWS = 1_000_000
+# Session setting that overrides the default part size for every series job.
+PART_ROWS_SETTING = "brume.series.partRows"
 SLICES_PER_PART = 64
 MIN_PART_MICROS = 60 * 1_000_000
 
@@ -49,6 +51,8 @@ def split_series(
     times always share a part, so any finer tie order is preserved. Rows with a
     NULL time belong to the first part and sort first.
     """
+    if part_rows == DEFAULT_PART_ROWS:
+        part_rows = int(df.sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
     t = _micros(F.col(time_col))
     stats = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
