@@ -83,3 +83,27 @@ def test_no_python_in_report_pipeline(spark):
     for plan in plans:
         for node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
             assert node not in plan
+
+
+def test_part_size_setting_does_not_change_features(spark):
+    raw = _raw(spark)
+    whole = _features(raw)
+    spark.conf.set("brume.series.partRows", "500")
+    try:
+        parts = _features(raw)
+        _same(whole, parts)
+    finally:
+        spark.conf.unset("brume.series.partRows")
+
+
+def test_failed_write_keeps_previous_version(spark, scratch):
+    from brume.sources.store import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/table")
+    table.write(spark.range(5))
+    # A build that fails while writing: casting this made-up text to a number raises.
+    bad = spark.createDataFrame([("not a number",)], "v string").selectExpr("cast(v as int) as id")
+    with pytest.raises(Exception):
+        table.write(bad)
+    assert table.current_version() == 1
+    assert table.read().count() == 5
