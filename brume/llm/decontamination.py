@@ -59,11 +59,13 @@ def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80
     sketches, sets = sketches.checkpoint(), sets.select("item_id", "n_shingles", F.explode("shingles").alias("shingle")).checkpoint()
 
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
-    shingles = word_shingles(texts, "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+    # explode() would let the optimizer test each array's size below the projection that
+    # makes it, splitting every text again for every word; the joins drop the outer nulls.
+    shingles = word_shingles(texts, "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
     candidates = shingles.join(_small(sketches), "shingle").select("doc_id", "item_id").distinct().checkpoint()
 
     suspects = texts.join(_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
-    full = word_shingles(suspects, "doc_id").select("doc_id", F.explode("shingles").alias("shingle"))
+    full = word_shingles(suspects, "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
     shared = full.join(_small(sets), "shingle").join(_small(candidates), ["doc_id", "item_id"], "left_semi")
     counted = shared.distinct().groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_shared"))
     return counted.where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).withColumn(
