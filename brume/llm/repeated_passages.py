@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brume.llm.scratch import stored
-from brume.llm.text_arrays import powers, scramble, slices, utf8
+from brume.llm.text_arrays import distinct, powers, scramble, slices, utf8
 
 MATCH = 50
 """Bytes that a repeated string has at least."""
@@ -197,9 +197,13 @@ def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
 
     def answer(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(a, dtype=np.uint32) for a in table["anchors"].to_pylist()]
-        values, n = np.unique(np.concatenate(lists), return_counts=True)
-        shared = values[n > 1]
-        found = [np.unique(a[np.isin(a, shared)]) for a in lists]
+        values = np.concatenate(lists)
+        order = np.argsort(values, kind="stable")
+        same = values[order][1:] == values[order][:-1]
+        shared = np.empty(len(values), dtype=bool)
+        shared[order] = np.append(same, False) | np.append(False, same)
+        ends = np.cumsum([len(a) for a in lists])
+        found = [distinct(a[shared[e - len(a) : e]]) for a, e in zip(lists, ends)]
         table = table.set_column(2, "anchors", pa.array([f.tobytes() for f in found], pa.binary()))
         return table.filter(pa.array([len(f) > 0 for f in found]))
 
