@@ -212,11 +212,14 @@ def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
     return found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "anchors")).alias("shared"))
 
 
-_RECORD = np.dtype([("text", "u8"), ("anchor", "u4"), ("length", "u4"), ("doc_id", "i8"), ("start", "i8"), ("chunk", "i8")])
+_RECORD = np.dtype([("text", "u8"), ("anchor", "u4"), ("length", "u4"), ("doc_id", "i8"), ("start", "i8")])
 
 
 def _stretches(chunks: DataFrame, buckets: int) -> DataFrame:
-    """Text around shared anchors for each bucket; chunk-internal matches go to bucket -1."""
+    """Text around shared anchors for each bucket, packed, or matches found within the chunk.
+
+    Such matches only pass through their bucket: ``texts`` is null for them.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -239,13 +242,14 @@ def _stretches(chunks: DataFrame, buckets: int) -> DataFrame:
             kept, gone = np.flatnonzero(ids == least), np.flatnonzero(ids > least)
             out = []
             if len(gone):
-                out.append((-1, np.column_stack([starts[at[gone]], counts[at[gone]]]).tobytes(), b""))
+                runs = np.column_stack([starts[at[gone]], counts[at[gone]]])
+                out.append((row["chunk"] % buckets, runs.tobytes(), None))
             records = np.empty(len(at), dtype=_RECORD)
-            for name, column in zip(_RECORD.names, (texts, short[at], lengths, ids, starts[at], row["chunk"])):
+            for name, column in zip(_RECORD.names, (texts, short[at], lengths, ids, starts[at])):
                 records[name] = column
             for b, some in _split(bucket[at[kept]], buckets):
                 some = kept[some]
-                out.append((b, records[some].tobytes(), packer.compress(chunk.raw[_expand(starts[at[some]], lengths[some])])))
+                out.append((b, packer.compress(records[some]), packer.compress(chunk.raw[_expand(starts[at[some]], lengths[some])])))
             columns = [*zip(*out), [row["chunk"]] * len(out)]
             types = (pa.int64(), pa.binary(), pa.binary(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -310,19 +314,22 @@ def _matches(stretches: DataFrame) -> DataFrame:
     """Starts of repeated strings for each chunk, as runs of (first start, number)."""
 
     def match(table: pa.Table) -> pa.Table:
-        unpack = zstandard.ZstdDecompressor()
-        records = np.concatenate([np.frombuffer(r, dtype=_RECORD) for r in table["records"].to_pylist()])
-        raw = np.frombuffer(b"".join(map(unpack.decompress, table["texts"].to_pylist())) + b"\0" * 8, dtype=np.uint8)
-        record, start, count = repeated_runs(records, raw)
-        chunks, owner = np.unique(records["chunk"][record], return_inverse=True)
+        unpack, within = zstandard.ZstdDecompressor().decompress, pc.is_null(table["texts"])
+        done = table.filter(within).select(["chunk", "records"]).rename_columns(["chunk", "runs"])
+        table = table.filter(pc.invert(within))
+        if not len(table):
+            return done
+        records = [np.frombuffer(unpack(r), dtype=_RECORD) for r in table["records"].to_pylist()]
+        origin = np.repeat(table["chunk"].to_numpy(), [len(r) for r in records])
+        raw = np.frombuffer(b"".join(map(unpack, table["texts"].to_pylist())) + b"\0" * 8, dtype=np.uint8)
+        record, start, count = repeated_runs(np.concatenate(records), raw)
+        chunks, owner = np.unique(origin[record], return_inverse=True)
         runs = np.column_stack([start, count])
-        return pa.table({
-            "chunk": chunks, "runs": pa.array([runs[at].tobytes() for _, at in _split(owner, len(chunks))], pa.binary()),
-        })
+        found = [runs[at].tobytes() for _, at in _split(owner, len(chunks))]
+        return pa.concat_tables([done, pa.table({"chunk": chunks, "runs": pa.array(found, pa.binary())}, done.schema)])
 
-    across = stretches.where("bucket >= 0").groupBy("bucket").applyInArrow(match, "chunk long, runs binary")
-    within = stretches.where("bucket < 0").select("chunk", F.col("records").alias("runs"))
-    return across.unionAll(within).groupBy("chunk").agg(F.collect_list("runs").alias("runs"))
+    found = stretches.groupBy("bucket").applyInArrow(match, "chunk long, runs binary")
+    return found.groupBy("chunk").agg(F.collect_list("runs").alias("runs"))
 
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
@@ -341,7 +348,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     size = chunks.agg(F.coalesce(F.sum(F.length("texts")), F.lit(0))).first()[0]
     buckets = max(2 * size // BUCKET_BYTES, documents.sparkSession.sparkContext.defaultParallelism)
     shared = chunks.select("chunk", "doc_ids", "bounds", "texts").join(_shared_anchors(chunks, buckets), "chunk")
-    matches = _matches(stored(_stretches(shared, buckets), "stretches"))
+    matches = _matches(_stretches(shared, buckets))
 
     rest = [f.name for f in documents.schema.fields if f.name not in ("doc_id", "text")]
     schema = T.StructType().add("doc_id", "long").add("rest", chunks.schema["rest"].dataType.elementType)
