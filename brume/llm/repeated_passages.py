@@ -39,7 +39,9 @@ MATCH = 50
 """Bytes that a repeated string has at least."""
 ANCHOR = 20
 WINDOW = MATCH - ANCHOR + 1
-BUCKET_BYTES = 16 << 20
+LEVEL = 5
+"""Compression of texts on their way: they move three times."""
+BUCKET_BYTES = 12 << 20
 """Text for which one more bucket is set up."""
 TILE = 1 << 16
 _LAST = np.iinfo(np.int64).max
@@ -117,7 +119,7 @@ def _chunks(documents: DataFrame) -> DataFrame:
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(1)
+        chunk, packer = TaskContext.get().partitionId() << 32, zstandard.ZstdCompressor(LEVEL)
         for batch in batches:
             for part in slices(batch, "text", max_rows=5000):
                 raw, bounds = utf8(part.column("text"))
@@ -212,7 +214,7 @@ def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
     return found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "anchors")).alias("shared"))
 
 
-_RECORD = np.dtype([("text", "u8"), ("anchor", "u4"), ("length", "u4"), ("doc_id", "i8"), ("start", "i8")])
+_RECORD = np.dtype([("anchor", "u4"), ("length", "u4"), ("doc_id", "i8"), ("start", "i8")])
 
 
 def _stretches(chunks: DataFrame, buckets: int) -> DataFrame:
@@ -223,7 +225,7 @@ def _stretches(chunks: DataFrame, buckets: int) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            chunk, packer = _Chunk(row), zstandard.ZstdCompressor(1)
+            chunk, packer = _Chunk(row), zstandard.ZstdCompressor(LEVEL)
             starts, counts, hashes = anchor_runs(chunk.raw, chunk.bounds)
             bucket, short = _place(hashes, buckets)
             code = bucket.astype(np.uint64) << np.uint64(32) | short
@@ -245,7 +247,7 @@ def _stretches(chunks: DataFrame, buckets: int) -> DataFrame:
                 runs = np.column_stack([starts[at[gone]], counts[at[gone]]])
                 out.append((row["chunk"] % buckets, runs.tobytes(), None))
             records = np.empty(len(at), dtype=_RECORD)
-            for name, column in zip(_RECORD.names, (texts, short[at], lengths, ids, starts[at])):
+            for name, column in zip(_RECORD.names, (short[at], lengths, ids, starts[at])):
                 records[name] = column
             for b, some in _split(bucket[at[kept]], buckets):
                 some = kept[some]
@@ -289,7 +291,8 @@ def repeated_runs(records: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.
     other surroundings is matched as a whole; suffix order decides where they differ.
     """
     begins = np.cumsum(records["length"], dtype=np.int64) - records["length"]
-    _, first, kind = np.unique(records["text"], return_index=True, return_inverse=True)
+    texts = span_hashes(raw, begins, records["length"].astype(np.int64))
+    _, first, kind = np.unique(texts, return_index=True, return_inverse=True)
     least = np.full(len(first), _LAST)
     np.minimum.at(least, kind, records["doc_id"])
     _, anchor, n = np.unique(records["anchor"][first], return_inverse=True, return_counts=True)
