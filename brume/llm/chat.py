@@ -37,10 +37,10 @@ class MarkedTurns:
         return "|".join(map(re.escape, self.controls))
 
     def protect(self, text: str) -> str:
-        return re.sub(rf"(\\*)(?={self._control})", lambda m: m[1] * 2 + "\\", text)
+        return re.sub(rf"(\\*)({self._control})", lambda m: m[1] * 2 + "\\" + m[2], text)
 
     def restore(self, text: str) -> str:
-        return re.sub(rf"(\\+)(?={self._control})", lambda m: m[1][: len(m[1]) // 2], text)
+        return re.sub(rf"(\\+)({self._control})", lambda m: m[1][: len(m[1]) // 2] + m[2], text)
 
     def __call__(self, turns: Sequence[Turn]) -> str:
         return "".join(

@@ -110,6 +110,7 @@ def _with_successors(documents: DataFrame) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = sorted(set(rows.approxQuantile("doc_id", [i / n for i in range(1, n)], 0.2 / n))) if n > 1 else []
+    cuts = cuts or [0.0]
     ranges = Bucketizer(splits=[-float("inf"), *cuts, float("inf")], inputCol="_id", outputCol="_range", handleInvalid="keep")
     rows = ranges.transform(rows.withColumn("_id", F.col("doc_id").cast("double")))
     # The highest ids come first and rows without an id last.

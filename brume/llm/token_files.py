@@ -100,7 +100,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: list[int] | None =
     starts = sizes.withColumn("inside", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
     starts = starts.join(tasks.select("task", earlier.alias("earlier")), "task").select("segment", (F.col("earlier") + F.col("inside")).alias("start"))
     if doc_ids is not None:
-        wanted = [(F.col("first_id") <= i) & (F.col("last_id") >= i) for i in doc_ids]
+        # Rows without doc_id stand first, so a segment's first id may be missing.
+        wanted = [F.coalesce(F.col("first_id") <= i, F.lit(True)) & (F.col("last_id") >= i) for i in doc_ids]
         segments = segments.where(F.exists(F.array(*wanted), lambda x: x) if wanted else F.lit(False))
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
