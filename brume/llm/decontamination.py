@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brume.llm.scratch import small
 from brume.session import shared_dir
 
 SHINGLE = 5
-BROADCAST_ROWS = 1_000_000
-"""Largest table of hashes or ids (about 16 bytes a row) that is copied to every task."""
 
 
 def word_shingles(rows: DataFrame, key: str) -> DataFrame:
@@ -36,11 +35,6 @@ def word_shingles(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, F.when(F.size("words") >= SHINGLE, runs).otherwise(short).alias("shingles"))
 
 
-def _small(rows: DataFrame) -> DataFrame:
-    """Copy a table to every task if its counted size allows it; otherwise leave the join to Spark."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
     """Pairs of documents and benchmark items they contain.
 
@@ -62,11 +56,11 @@ def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80
     # explode() would let the optimizer test each array's size below the projection that
     # makes it, splitting every text again for every word; the joins drop the outer nulls.
     shingles = word_shingles(texts, "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
-    candidates = shingles.join(_small(sketches), "shingle").select("doc_id", "item_id").distinct().checkpoint()
+    candidates = shingles.join(small(sketches), "shingle").select("doc_id", "item_id").distinct().checkpoint()
 
-    suspects = texts.join(_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    suspects = texts.join(small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
     full = word_shingles(suspects, "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
-    shared = full.join(_small(sets), "shingle").join(_small(candidates), ["doc_id", "item_id"], "left_semi")
+    shared = full.join(small(sets), "shingle").join(small(candidates), ["doc_id", "item_id"], "left_semi")
     counted = shared.distinct().groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_shared"))
     return counted.where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).withColumn(
         "containment", F.col("n_shared") / F.col("n_shingles")

@@ -6,6 +6,7 @@ import posixpath
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brume.session import shared_dir
 
@@ -20,3 +21,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+BROADCAST_ROWS = 1_000_000
+"""Largest table of hashes or ids (about 16 bytes a row) that is copied to every task."""
+
+
+def small(rows: DataFrame) -> DataFrame:
+    """Copy a table to every task if its counted size allows it; otherwise leave the join to Spark."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows

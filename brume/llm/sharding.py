@@ -12,6 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brume.llm.scratch import small, stored
+
 _BITS = 60
 
 
@@ -47,7 +49,7 @@ def shard_documents(documents: DataFrame, max_bytes: int) -> DataFrame:
     depth = min(max(0, math.ceil(math.log2(max(total, 1) / max_bytes))) + 6, _BITS)
     leaf = F.expr(f"shiftleft(shiftright(_hash, {_BITS - depth}), {_BITS - depth})")
     leaves = rows.groupBy(leaf.alias("hash")).agg(F.sum("n_bytes").alias("bytes"))
-    directory = _deepen(leaves, 0, depth, max_bytes)
+    directory = stored(_deepen(leaves, 0, depth, max_bytes), "directory")
     rows = rows.withColumn("_leaf", leaf).join(directory.select(F.col("hash").alias("_leaf"), "depth"), "_leaf")
     if not directory.where("depth IS NULL").isEmpty():
         # Very long texts: the few leaves above the limit are split on all further bits.
