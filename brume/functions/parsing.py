@@ -10,9 +10,9 @@ MISSING_MARKER = "M"
 
 # A decimal number: optional sign, digits with an optional fraction, optional
 # exponent, and no surrounding white space.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-_DECIMAL_CHARS = r"^[-+.0-9eE]+$"
+_DECIMAL_CHARS = r"^[-+.0-9eE]+\z"
 
 # Report times are written as UTC wall-clock text, minutes or finer.
 _UTC_TEXT_FORMATS = ["yyyy-MM-dd HH:mm", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS"]

@@ -37,11 +37,13 @@ def parse_payload(payload: Column) -> Column:
     Bare ``NaN``/``Infinity`` tokens are JSON numbers to the scoring service but
     not to the VARIANT parser; they are rewritten to an overflowing number, which
     parses to an infinite double and so stays non-finite. The rewrite only touches
-    a token that follows a colon and precedes a separator, so valid JSON stays
-    valid even when such text occurs inside a string.
+    a token between separators, so valid JSON stays valid even when such text occurs
+    inside a string. The parser stops after the first value; a payload that is still
+    valid as an array's only item and as an object's only field has nothing after it.
     """
-    fixed = F.regexp_replace(payload, r"(:\s*)-?(Infinity|NaN)(\s*[,}\]])", "$11e999$3")
-    return F.try_parse_json(fixed)
+    fixed = F.regexp_replace(payload, r"([:,\[]\s*)(?:-?Infinity|NaN)(?=\s*[,}\]])", "$11e999")
+    alone = [F.try_parse_json(F.concat(F.lit(a), fixed, F.lit(b))).isNotNull() for a, b in (("[", "]"), ('{"p":', "}"))]
+    return F.when(alone[0] & alone[1], F.try_parse_json(fixed))
 
 
 # A JSON value's text when it is a number, a boolean or a numeric string with
@@ -96,6 +98,8 @@ def assess_requests(requests: DataFrame, payload: str = "payload") -> DataFrame:
     The payload is parsed once and its 24 values pulled out together by one cast
     of the VARIANT to a struct; each value then takes a few compiled expressions.
     """
+    # Of a repeated key the last value counts.
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     v = parse_payload(F.col(payload))
     # Valid JSON whose text opens with a brace is an object.
     is_object = v.isNotNull() & F.coalesce(F.col(payload).rlike(r"^\s*\{"), F.lit(False))

@@ -73,16 +73,20 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small file in one step, so that readers find the old text or the new one."""
+    jvm = spark.sparkContext._jvm
     fs, hpath = _hadoop_fs(spark, path)
-    temp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + ".tmp")
+    temp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
     out = fs.create(temp, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    fs.rename(temp, hpath)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    files.rename(fs.makeQualified(temp), fs.makeQualified(hpath), options)
 
 
 class VersionedTable:

@@ -182,3 +182,12 @@ def test_feature_row_is_nearest_whole_hour(spark):
     }
     assert rows[10]["visibility_km"] == pytest.approx(staged[(10, "19:55")])
     assert rows[15]["visibility_km"] == pytest.approx(staged[(15, "20:15")])
+
+
+def test_decimal_text_has_no_line_break(spark):
+    from pyspark.sql import functions as F
+
+    from brume.functions.parsing import parse_decimal
+
+    rows = spark.createDataFrame([("12",), ("12\n",), (" 12",), ("1e3",)], "cell string")
+    assert [r[0] for r in rows.select(parse_decimal(F.col("cell"))).collect()] == [12.0, None, None, 1000.0]
