@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from brume import schemas as S
 from brume.functions.calendar import season_of_month
 from brume.operators.features import series_order
-from brume.operators.series import PART, DEFAULT_PART_ROWS, own_rows, series_window, split_series
+from brume.operators.series import PART, own_rows, series_window, split_series
 from brume.operators.sizing import join_small, settle
 
 
@@ -79,7 +79,7 @@ def _with_previous_label(features: DataFrame, part_rows: int) -> DataFrame:
     )
 
 
-def fog_onsets(features: DataFrame, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
+def fog_onsets(features: DataFrame, part_rows: int | None = None) -> DataFrame:
     """Foggy reports whose previous report at the station was not foggy (or that
     open the station's series), with the previous report's time."""
     marked = own_rows(_with_previous_label(features, part_rows))
@@ -93,7 +93,7 @@ def fog_onsets(features: DataFrame, part_rows: int = DEFAULT_PART_ROWS) -> DataF
     )
 
 
-def fog_episodes(features: DataFrame, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
+def fog_episodes(features: DataFrame, part_rows: int | None = None) -> DataFrame:
     """Maximal runs of consecutive foggy reports per station, with first and last
     time, report count and duration in minutes.
 

@@ -9,7 +9,6 @@ from brume import schemas as S
 from brume.functions.calendar import night_flag, season_of_month
 from brume.functions.fog import fog_label
 from brume.operators.series import (
-    DEFAULT_PART_ROWS,
     PART,
     own_rows,
     series_window,
@@ -61,7 +60,7 @@ def add_calendar_context(df: DataFrame) -> DataFrame:
     )
 
 
-def feature_series(staged: DataFrame, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
+def feature_series(staged: DataFrame, part_rows: int | None = None) -> DataFrame:
     """The feature table plus ``_series_position``, a sortable (part, row) struct
     giving each report's place in its station's series order."""
     labelled = label_fog(staged)
@@ -79,7 +78,7 @@ def feature_series(staged: DataFrame, part_rows: int = DEFAULT_PART_ROWS) -> Dat
     return out.select(*S.FEATURE_COLUMNS, SERIES_POSITION)
 
 
-def build_features(staged: DataFrame, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
+def build_features(staged: DataFrame, part_rows: int | None = None) -> DataFrame:
     """Staged observations to the 60-column feature table.
 
     Adds ``is_foggy``; lags of temperature, humidity and visibility 1, 2, 3, 12 and 24

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brume import schemas as S
 from brume.functions.parsing import MISSING_MARKER
 from brume.operators.clean import clean_column, row_digest
-from brume.operators.series import DEFAULT_PART_ROWS, own_rows, series_window, split_series
+from brume.operators.series import own_rows, series_window, split_series
 
 # Rank error of approximate quantiles, as a fraction of the row count.
 QUANTILE_ACCURACY = 10_000
@@ -213,7 +213,7 @@ def _consecutive_times(clean: DataFrame, part_rows: int) -> DataFrame:
     )
 
 
-def report_gaps(clean: DataFrame, hours: float = 6.0, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
+def report_gaps(clean: DataFrame, hours: float = 6.0, part_rows: int | None = None) -> DataFrame:
     """Outages: consecutive distinct report times of a station at least ``hours`` apart."""
     pairs = _consecutive_times(clean, part_rows)
     seconds = F.unix_micros("timestamp") - F.unix_micros("previous")
@@ -225,7 +225,7 @@ def report_gaps(clean: DataFrame, hours: float = 6.0, part_rows: int = DEFAULT_P
     ).filter(F.col("gap_hours") >= F.lit(hours))
 
 
-def report_interval_median(clean: DataFrame, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
+def report_interval_median(clean: DataFrame, part_rows: int | None = None) -> DataFrame:
     """Per station: the number of intervals between consecutive distinct report
     times and their approximate median in minutes."""
     pairs = _consecutive_times(clean, part_rows)

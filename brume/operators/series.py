@@ -9,9 +9,9 @@ rows that precede it within ``lookback`` positions (marked as context). A window
 partitioned by (station, part) then sees every row it needs; context rows are
 dropped after the window is evaluated.
 
-Only small tables reach the driver or a broadcast: one row per station, and for
-stations that are split, one row per (part, time slice) that feeds a later part.
-A station that fits in one part takes the plain path with no copies.
+Parts are cut at quantiles of the station's report times, so a busy month gets more
+parts than a quiet year. The table of cuts holds one row per station and two times per
+part; every station takes the same path, whether it has one part or many.
 """
 
 from __future__ import annotations
@@ -19,116 +19,77 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brume.operators.sizing import join_small, small_side
+from brume.operators.sizing import settle
 
 PART = "_series_part"
 CONTEXT = "_series_context"
 
 DEFAULT_PART_ROWS = 1_000_000
-# Session setting that overrides the default part size for every series job.
-PART_ROWS_SETTING = "brume.series.partRows"
-SLICES_PER_PART = 64
-MIN_PART_MICROS = 60 * 1_000_000
+# Session setting for the part size of every series job that is not given one.
+PART_ROWS_SETTING = "spark.brume.series.partRows"
+# Quantiles taken for each part of the longest series; context reaches back by whole ones.
+STEPS_PER_PART = 32
+_BEFORE_ALL = -(1 << 63)
 
 
 def _micros(col: Column) -> Column:
     return F.unix_micros(col.cast("timestamp"))
 
 
+def _cuts(df: DataFrame, key: str, time_col: str, lookback: int, part_rows: int) -> DataFrame:
+    """Per key, for each part after the first: the last time before it (``_ends``) and a
+    time from which on at least ``lookback`` rows precede it (``_reach``), both ascending."""
+    longest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 1
+    steps = STEPS_PER_PART * -(-longest // part_rows)
+    accuracy = max(10_000, 10 * steps)
+    t = _micros(F.col(time_col))
+    stats = df.groupBy(F.col(key).alias("_key")).agg(
+        F.count(t).alias("_n"),
+        F.percentile_approx(t, [i / steps for i in range(steps + 1)], accuracy).alias("_q"),
+    )
+    n = F.greatest(F.col("_n"), F.lit(1))
+    parts = F.ceil(n / F.lit(part_rows))
+    # A quantile's rank is off by n / accuracy at most; the margin covers both ends.
+    rows_back = F.lit(lookback + 2) + F.lit(4.0 / accuracy) * n
+    back = F.ceil(rows_back * F.lit(steps) / n).cast("int")
+    at = F.transform(
+        F.filter(F.sequence(F.lit(0), parts.cast("int") - 1), lambda k: k > 0),
+        lambda k: F.floor(k * F.lit(steps) / parts).cast("int"),
+    )
+    return stats.select("_key", "_q", at.alias("_at"), back.alias("_back")).select(
+        "_key",
+        F.transform("_at", lambda i: F.get("_q", i)).alias("_ends"),
+        F.transform(
+            "_at", lambda i: F.when(i > F.col("_back"), F.get("_q", i - F.col("_back"))).otherwise(F.lit(_BEFORE_ALL))
+        ).alias("_reach"),
+    )
+
+
 def split_series(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    lookback: int,
-    part_rows: int = DEFAULT_PART_ROWS,
-    slices_per_part: int = SLICES_PER_PART,
+    df: DataFrame, key: str, time_col: str, lookback: int, part_rows: int | None = None
 ) -> DataFrame:
     """Add ``_series_part`` and ``_series_context`` to every row.
 
     Each input row appears once with context false in its own part, and once more
-    (context true) in every later part of its key whose first row is at most
-    ``lookback`` positions after it. Positions follow time order; rows with equal
-    times always share a part, so any finer tie order is preserved. Rows with a
-    NULL time belong to the first part and sort first.
+    (context true) in every later part of its key that it may precede by at most
+    ``lookback`` positions. Positions follow time order; rows with equal times always
+    share a part, so any finer tie order is preserved. Rows with a NULL time belong to
+    the first part and sort first. Without ``part_rows`` the session setting
+    ``spark.brume.series.partRows`` holds, or a million rows.
     """
-    if part_rows == DEFAULT_PART_ROWS:
+    if part_rows is None:
         part_rows = int(df.sparkSession.conf.get(PART_ROWS_SETTING, str(DEFAULT_PART_ROWS)))
-    t = _micros(F.col(time_col))
-    stats = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
-    )
-    span = F.coalesce(F.col("_t1") - F.col("_t0"), F.lit(0)) + F.lit(1)
-    parts = F.ceil(F.col("_n") / F.lit(part_rows))
-    width = F.greatest(F.ceil(span / parts), F.lit(MIN_PART_MICROS))
-    stats = stats.select(
-        F.col(key).alias("_key"),
-        F.coalesce(F.col("_t0"), F.lit(0)).alias("_t0"),
-        width.alias("_w"),
-        F.greatest(F.ceil(width / F.lit(slices_per_part)), F.lit(1)).alias("_sw"),
-        (parts > 1).alias("_split"),
-    )
-    stats = small_side(stats)
-    ann = df.join(stats, df[key].eqNullSafe(F.col("_key")))
-    rel = F.coalesce(t - F.col("_t0"), F.lit(0))
-    ann = ann.withColumns(
-        {
-            PART: F.when(F.col("_split"), F.floor(rel / F.col("_w"))).otherwise(F.lit(0)),
-            "_slice": F.when(
-                F.col("_split"), F.floor(F.pmod(rel, F.col("_w")) / F.col("_sw"))
-            ).otherwise(F.lit(0)),
-        }
-    )
+    cuts = settle(_cuts(df, key, time_col, lookback, part_rows))
     columns = list(df.columns)
-    any_split = stats.filter(F.col("_split")).limit(1).count() > 0
-    if not any_split:
-        return ann.select(*columns, F.col(PART), F.lit(False).alias(CONTEXT))
-
-    routes = _routes(ann.filter(F.col("_split")), key, lookback)
-    routed = join_small(ann, routes, [key, PART, "_slice"], "left")
-    empty = F.array().cast("array<bigint>")
-    copies = F.concat(
-        F.array(F.struct(F.col(PART).alias("p"), F.lit(False).alias("c"))),
-        F.transform(
-            F.coalesce(F.col("_targets"), empty),
-            lambda x: F.struct(x.alias("p"), F.lit(True).alias("c")),
-        ),
-    )
-    return routed.select(*columns, F.explode(copies).alias("_copy")).select(
-        *columns, F.col("_copy.p").alias(PART), F.col("_copy.c").alias(CONTEXT)
-    )
-
-
-def _routes(ann: DataFrame, key: str, lookback: int) -> DataFrame:
-    """(key, part, slice) -> later parts that need the slice's rows as context."""
-    slices = ann.groupBy(key, PART, "_slice").agg(F.count(F.lit(1)).alias("_cnt"))
-    by_pos = Window.partitionBy(key).orderBy(PART, "_slice").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    slices = slices.withColumn("_end", F.sum("_cnt").over(by_pos))
-    parts = slices.groupBy(key, PART).agg(
-        F.max("_end").alias("_part_end"), F.min(F.col("_end") - F.col("_cnt")).alias("_part_start")
-    )
-    parts = parts.withColumn(
-        "_pidx", F.row_number().over(Window.partitionBy(key).orderBy(PART))
-    )
-    near_end = slices.join(parts, [key, PART]).filter(
-        F.col("_end") > F.col("_part_end") - F.lit(lookback)
-    )
-    candidates = near_end.withColumn(
-        "_tidx", F.explode(F.sequence(F.col("_pidx") + 1, F.col("_pidx") + F.lit(lookback)))
-    )
-    targets = parts.select(
-        key,
-        F.col("_pidx").alias("_tidx"),
-        F.col(PART).alias("_target"),
-        F.col("_part_start").alias("_tstart"),
-    )
-    return (
-        candidates.join(targets, [key, "_tidx"])
-        .filter(F.col("_end") > F.col("_tstart") - F.lit(lookback))
-        .groupBy(key, PART, "_slice")
-        .agg(F.collect_list(F.col("_target").cast("bigint")).alias("_targets"))
+    t = F.coalesce(_micros(F.col(time_col)), F.lit(_BEFORE_ALL))
+    own = F.size(F.filter("_ends", lambda end: end < t))
+    last = F.size(F.filter("_reach", lambda start: start <= t))
+    placed = df.join(cuts, df[key].eqNullSafe(F.col("_key"))).select(
+        *columns, own.cast("long").alias("_own"), last.cast("long").alias("_last")
     )
+    return placed.select(
+        *columns, "_own", F.explode(F.sequence("_own", F.greatest("_own", "_last"))).alias(PART)
+    ).select(*columns, PART, (F.col(PART) > F.col("_own")).alias(CONTEXT))
 
 
 def series_window(key: str, order: list[Column]):

@@ -1,46 +1,29 @@
-"""Joins against small derived tables, broadcast only after their size is checked."""
+"""Small derived tables, stored once so that Spark knows their size in later joins."""
 
 from __future__ import annotations
 
+import posixpath
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from brume.session import shared_dir
 
-# Largest row count of a derived lookup table that we broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def settle(small: DataFrame) -> DataFrame:
-    """Compute a small derived table once and cut its lineage.
+    """Compute a derived table once and read it back from the shared folder.
 
-    The table is written to the shared checkpoint folder, so later plans read the
-    stored rows instead of recomputing the aggregate that made them, and a lost
-    executor does not force the aggregate to run again.
-    """
-    shared_dir(small.sparkSession)
-    return small.checkpoint(eager=True)
-
-
-def join_small(
-    big: DataFrame,
-    small: DataFrame,
-    on,
-    how: str = "inner",
-    row_limit: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join ``big`` with a derived table that is expected to be small.
-
-    The small side is settled and counted first. Within ``row_limit`` rows it is
-    broadcast, so the big side is not shuffled for the join; beyond it the join
-    falls back to Spark's shuffle join.
+    Later plans read the stored rows instead of repeating the aggregate that made them,
+    and a lost executor does not force it to run again. The stored files tell the optimizer
+    how many bytes the table has, so it broadcasts a small one and shuffles a large one,
+    by ``spark.sql.autoBroadcastJoinThreshold``.
     """
-    return big.join(small_side(small, row_limit), on, how)
+    spark = small.sparkSession
+    path = posixpath.join(shared_dir(spark), "settled", uuid.uuid4().hex)
+    small.write.parquet(path)
+    return spark.read.schema(small.schema).parquet(path)
 
 
-def small_side(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Settle a derived table and mark it for broadcast when within ``row_limit`` rows."""
-    small = settle(small)
-    if small.count() <= row_limit:
-        return F.broadcast(small)
-    return small
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``big`` with a derived table that is stored first (see :func:`settle`)."""
+    return big.join(settle(small), on, how)

@@ -107,7 +107,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     refresh only the features the merge touched. Returns the refreshed feature table.
     """
     use_utc(spark)
-    base = work_dir(spark, data_dir, "incremental", spark.sparkContext.applicationId)
+    base = work_dir(spark, data_dir, "incremental")
     store = ObservationStore(spark, f"{base}/observations")
     features = ST.VersionedTable(spark, f"{base}/features")
     bulk_version = store.load_bulk(tables.raw_reports(spark, data_dir))
@@ -135,7 +135,7 @@ def load_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean reports as headed CSV, read them back with the fixed schema
     and store them as the observation source table."""
     use_utc(spark)
-    base = work_dir(spark, data_dir, "source", spark.sparkContext.applicationId)
+    base = work_dir(spark, data_dir, "source")
     csv_path = posixpath.join(base, "clean_csv")
     ST.write_clean_csv(clean_observations(tables.raw_reports(spark, data_dir)), csv_path)
     loaded = ST.read_clean_csv(spark, csv_path)

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brume.operators.clean import clean_observations
 from brume.operators.evenings import build_training_table, evening_fog_labels as _evening_labels
-from brume.operators.features import build_features, feature_series
-from brume.operators.series import DEFAULT_PART_ROWS
+from brume.operators.features import add_calendar_context, build_features, feature_series, label_fog
 from brume.operators.stage import stage_observations
 from brume.session import use_utc
 from brume.sources import tables
@@ -30,19 +29,25 @@ def staged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_observations(clean_reports(spark, data_dir))
 
 
-def feature_reports(spark: SparkSession, data_dir: str, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
+def labelled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged reports with fog label, night flag, month and season: all that jobs need which
+    look at no neighbouring reports."""
+    return add_calendar_context(label_fog(staged_reports(spark, data_dir)))
+
+
+def feature_reports(spark: SparkSession, data_dir: str, part_rows: int | None = None) -> DataFrame:
     return build_features(staged_reports(spark, data_dir), part_rows)
 
 
 def feature_reports_with_position(
-    spark: SparkSession, data_dir: str, part_rows: int = DEFAULT_PART_ROWS
+    spark: SparkSession, data_dir: str, part_rows: int | None = None
 ) -> DataFrame:
     return feature_series(staged_reports(spark, data_dir), part_rows)
 
 
-def training_table(spark: SparkSession, data_dir: str, part_rows: int = DEFAULT_PART_ROWS) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, part_rows: int | None = None) -> DataFrame:
     return build_training_table(feature_reports_with_position(spark, data_dir, part_rows))
 
 
 def evening_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _evening_labels(feature_reports(spark, data_dir))
+    return _evening_labels(labelled_reports(spark, data_dir))

@@ -47,7 +47,7 @@ def evening_fog_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-evenings with window reports but none complete enough for features."""
-    return evenings.evening_gaps(P.feature_reports(spark, data_dir))
+    return evenings.evening_gaps(P.labelled_reports(spark, data_dir))
 
 
 def exclude_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,12 +138,12 @@ def latest_report_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local day: counts, temperature, humidity, visibility, fog."""
-    return climate.daily_station_summary(P.feature_reports(spark, data_dir))
+    return climate.daily_station_summary(P.labelled_reports(spark, data_dir))
 
 
 def fog_climatology_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of foggy reports per station, local month and hour."""
-    return climate.fog_climatology_by_hour(P.feature_reports(spark, data_dir))
+    return climate.fog_climatology_by_hour(P.labelled_reports(spark, data_dir))
 
 
 def season_fog_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,17 +153,17 @@ def season_fog_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fog_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of consecutive foggy reports per station."""
-    return climate.fog_episodes(P.feature_reports(spark, data_dir))
+    return climate.fog_episodes(P.labelled_reports(spark, data_dir))
 
 
 def fog_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports where a station turns foggy."""
-    return climate.fog_onsets(P.feature_reports(spark, data_dir))
+    return climate.fog_onsets(P.labelled_reports(spark, data_dir))
 
 
 def fog_rate_by_dewpoint_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of foggy reports per whole-degree dew-point spread."""
-    return climate.fog_rate_by_dewpoint_spread(P.feature_reports(spark, data_dir))
+    return climate.fog_rate_by_dewpoint_spread(P.labelled_reports(spark, data_dir))
 
 
 def station_evening_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ import tempfile
 from pyspark.sql import SparkSession
 
 
+STATE_DIR_SETTING = "spark.brume.state.dir"
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Pin the session time zone to UTC.
 
@@ -21,8 +24,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Jobs that keep state between runs (stream checkpoints, versioned tables,
-    lineage cuts) write below this folder, which every executor can reach.
+    Results that a running job stores on its way go below this folder, which every
+    executor can reach.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
@@ -41,5 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's files below the shared checkpoint folder."""
-    return posixpath.join(shared_dir(spark), "brume", *parts)
+    """A folder for the state that one job keeps: stream progress, stored tables, models.
+
+    It lies below the session setting ``spark.brume.state.dir``, a folder that all executors
+    share, and a later session with the same setting finds it again. Without the setting
+    state lasts as long as the session, below its checkpoint folder.
+    """
+    session_dir = shared_dir(spark)
+    return posixpath.join(spark.conf.get(STATE_DIR_SETTING, None) or session_dir, "brume", *parts)

@@ -19,8 +19,9 @@ CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 _CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
@@ -31,8 +32,8 @@ _CSV_OPTIONS = {
 def write_clean_csv(clean: DataFrame, path: str) -> None:
     """Write clean observations as headed CSV with no index column.
 
-    NULL is written as an empty field and empty text as ``""``, timestamps keep
-    microseconds and their UTC offset, so reading back loses nothing.
+    NULL is written as ``\\N`` and empty text as ``""``, white space around text stays, and
+    timestamps keep microseconds and their UTC offset, so reading back loses nothing.
     """
     clean.select(*S.CLEAN_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
@@ -43,12 +44,9 @@ def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
-    """Replace a stored Parquet table in full, each file sorted by ``sort_by``.
-
-    Files are sorted within themselves rather than globally, which keeps the write
-    free of a range shuffle while giving scans sorted runs per file.
-    """
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    """Replace a stored Parquet table in full, in the order of ``sort_by`` across its files,
+    so that scans for a station or period read few of them."""
+    out = df.sort(*sort_by) if sort_by else df
     out.write.mode("overwrite").parquet(path)
 
 

@@ -6,6 +6,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+SCAN_PARTITIONS_SETTING = "spark.brume.scan.partitions"
 # Tables a data folder holds, one Parquet file or folder each.
 TABLE_NAMES = ["raw_reports", "stations", "report_files", "fog_requests", "form_inputs"]
 
@@ -15,30 +16,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one stored table. Filters and column choices push down into the scan."""
-    return spread(spark.read.parquet(table_path(data_dir, name)))
+    """Scan one stored table. Filters and column choices push down into the scan.
 
-
-# Scans smaller than this are left as they are, however few their splits.
-SPREAD_MIN_BYTES = 256 * 1024
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Use every core even when the input has few splits.
-
-    A table stored as one or two large row groups scans in as many tasks, and all
-    the row-by-row work after it (parsing, cleaning, staging) would run on those
-    few cores. Such a scan is redistributed round-robin over the session's default
-    parallelism. A scan that already has enough splits, as any large table does,
-    and a small table are returned unchanged.
+    A table stored in one or two large row groups scans in as many tasks. The session
+    setting ``spark.brume.scan.partitions`` deals its rows out over that many; it is off unless set.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(size)) < min_bytes:
-        return df
-    return df.repartition(target)
+    table = spark.read.parquet(table_path(data_dir, name))
+    partitions = spark.conf.get(SCAN_PARTITIONS_SETTING, None)
+    return table.repartition(int(partitions)) if partitions else table
 
 
 def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from brume.operators.clean import clean_observations
 from brume.operators.climate import fog_onsets
 from brume.operators.evenings import evening_labels_from_counts, evening_window
 from brume.operators.features import label_fog
-from brume.operators.sizing import small_side
+from brume.operators.sizing import settle
 from brume.operators.stage import stage_observations
 from brume.streaming.sources import run_available
 
@@ -48,7 +48,7 @@ def upsert_partitions(updates: DataFrame, sink: str, keys: list[str], partition:
     spark = updates.sparkSession
     rows = updates
     if _exists(spark, sink):
-        touched = small_side(updates.select(partition).distinct())
+        touched = settle(updates.select(partition).distinct())
         current = spark.read.parquet(sink).join(touched, partition, "left_semi")
         kept = current.join(updates.select(*keys), keys, "left_anti")
         rows = kept.unionByName(updates.select(*current.columns))
@@ -101,7 +101,7 @@ def onset_alert_stream(raw_stream: DataFrame, rows_sink: str, alerts_sink: str,
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch.write.mode("overwrite").partitionBy("station_id").parquet(posixpath.join(rows_sink, f"batch={batch_id}"))
-        starts = small_side(
+        starts = settle(
             batch.groupBy("station_id").agg(
                 F.when(F.count_if(F.col("timestamp_dt").isNull()) > 0, F.lit(None))
                 .otherwise(F.min("timestamp_dt"))
@@ -112,7 +112,7 @@ def onset_alert_stream(raw_stream: DataFrame, rows_sink: str, alerts_sink: str,
         before = history.filter(F.col("timestamp_dt") < F.col("_from")).groupBy("station_id").agg(
             F.max("timestamp_dt").alias("_prev")
         )
-        context = history.join(small_side(before), "station_id", "left").filter(
+        context = history.join(settle(before), "station_id", "left").filter(
             F.col("_from").isNull() | F.col("_prev").isNull() | (F.col("timestamp_dt") >= F.col("_prev"))
         )
         tail = (

@@ -15,6 +15,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("brume-tests")
+        .config("spark.brume.scan.partitions", "8")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

@@ -88,12 +88,12 @@ def test_no_python_in_report_pipeline(spark):
 def test_part_size_setting_does_not_change_features(spark):
     raw = _raw(spark)
     whole = _features(raw)
-    spark.conf.set("brume.series.partRows", "500")
+    spark.conf.set("spark.brume.series.partRows", "500")
     try:
         parts = _features(raw)
         _same(whole, parts)
     finally:
-        spark.conf.unset("brume.series.partRows")
+        spark.conf.unset("spark.brume.series.partRows")
 
 
 def test_failed_write_keeps_previous_version(spark, scratch):
