@@ -44,6 +44,8 @@ LEVEL = 5
 BUCKET_BYTES = 12 << 20
 """Text for which one more bucket is set up."""
 TILE = 1 << 16
+SORTED_BYTES = 2 << 20
+"""Text whose suffixes are put in order at a time; one takes about a hundred bytes of memory."""
 _LAST = np.iinfo(np.int64).max
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 _INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
@@ -313,6 +315,16 @@ def repeated_runs(records: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.
     return record, start, np.where(differ[kind[record]], closes - opens + 1, whole)
 
 
+def _anchor_groups(records: np.ndarray) -> Iterator[np.ndarray]:
+    """Positions of records in groups of about ``SORTED_BYTES`` of text, no anchor in two groups."""
+    order = np.argsort(records["anchor"], kind="stable")
+    anchors, lengths = records["anchor"][order], records["length"][order].astype(np.int64)
+    heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+    tiles = (np.cumsum(lengths) - lengths)[heads] // SORTED_BYTES
+    cuts = heads[np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))]
+    yield from np.split(order, cuts[1:])
+
+
 def _matches(stretches: DataFrame) -> DataFrame:
     """Starts of repeated strings for each chunk, as runs of (first start, number)."""
 
@@ -324,10 +336,16 @@ def _matches(stretches: DataFrame) -> DataFrame:
             return done
         records = [np.frombuffer(unpack(r), dtype=_RECORD) for r in table["records"].to_pylist()]
         origin = np.repeat(table["chunk"].to_numpy(), [len(r) for r in records])
-        raw = np.frombuffer(b"".join(map(unpack, table["texts"].to_pylist())) + b"\0" * 8, dtype=np.uint8)
-        record, start, count = repeated_runs(np.concatenate(records), raw)
-        chunks, owner = np.unique(origin[record], return_inverse=True)
-        runs = np.column_stack([start, count])
+        records = np.concatenate(records)
+        raw = np.frombuffer(b"".join(unpack(t.as_py()) for t in table["texts"]), dtype=np.uint8)
+        lengths = records["length"].astype(np.int64)
+        begins, parts = np.cumsum(lengths) - lengths, []
+        for at in _anchor_groups(records):
+            texts = np.append(raw[_expand(begins[at], lengths[at])], np.zeros(8, dtype=np.uint8))
+            record, start, count = repeated_runs(records[at], texts)
+            parts.append((origin[at[record]], np.column_stack([start, count])))
+        chunks, owner = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
+        runs = np.concatenate([p[1] for p in parts])
         found = [runs[at].tobytes() for _, at in _split(owner, len(chunks))]
         return pa.concat_tables([done, pa.table({"chunk": chunks, "runs": pa.array(found, pa.binary())}, done.schema)])
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from brume.llm import repeated_passages
 from brume.llm.decontamination import find_contamination
 from brume.llm.fingerprints import PrefixHashes, common_extension, fingerprint_documents
 from brume.llm.near_duplicates import near_duplicate_groups
@@ -167,3 +168,14 @@ def test_empty_table(spark, documents, tokenizer_file, scratch):
         find_contamination(nothing, spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_suffixes_are_sorted_in_groups_that_keep_anchors_whole(monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SORTED_BYTES", 500)
+    records = np.zeros(300, dtype=repeated_passages._RECORD)
+    records["anchor"] = np.random.default_rng(1).integers(0, 40, 300)
+    records["length"] = 60
+    groups = list(repeated_passages._anchor_groups(records))
+    assert len(groups) > 10
+    assert sorted(np.concatenate(groups)) == list(range(300))
+    assert sum(len(set(records["anchor"][g])) for g in groups) == len(set(records["anchor"]))
