@@ -32,19 +32,19 @@ SCALED = "scaled_features"
 PROBABILITY = "probability"
 
 
-def fit_scaler(rows: DataFrame) -> PipelineModel:
-    """Assembler and standardizer fitted on ``rows``.
+def fit_scaler(rows: DataFrame, features: list[str] = S.MODEL_FEATURES) -> PipelineModel:
+    """Assembler and standardizer of ``features`` fitted on ``rows``.
 
     MLlib's scaler divides by the sample deviation; multiplying by sqrt(n/(n-1))
     turns that into the population deviation.
     """
-    assembler = VectorAssembler(inputCols=S.MODEL_FEATURES, outputCol=RAW_VECTOR)
+    assembler = VectorAssembler(inputCols=features, outputCol=RAW_VECTOR)
     scaler = StandardScaler(inputCol=RAW_VECTOR, outputCol=CENTERED, withMean=True, withStd=True)
     fitted = Pipeline(stages=[assembler, scaler]).fit(rows)
     n = rows.count()
     factor = math.sqrt(n / (n - 1)) if n > 1 else 1.0
     widen = ElementwiseProduct(
-        scalingVec=Vectors.dense([factor] * len(S.MODEL_FEATURES)), inputCol=CENTERED, outputCol=SCALED
+        scalingVec=Vectors.dense([factor] * len(features)), inputCol=CENTERED, outputCol=SCALED
     )
     return PipelineModel(stages=fitted.stages + [widen])
 
@@ -91,9 +91,15 @@ class FittedModels:
     n_test: int
 
 
+def in_fixed_order(rows: DataFrame, keys: list[str] = S.TRAINING_KEYS, partitions: int = 16) -> DataFrame:
+    """Rows in the same partitions and order on every cluster, since the forest draws its
+    bootstrap samples by partition and row."""
+    return rows.repartition(partitions, *keys).sortWithinPartitions(*keys)
+
+
 def fit_models(split_rows: DataFrame, kinds: list[str] = MODEL_NAMES) -> FittedModels:
     """Fit the scaler on all rows and each classifier on the training side."""
-    label_rows = split_rows.withColumn(LABEL, F.col(LABEL).cast("double"))
+    label_rows = in_fixed_order(split_rows).withColumn(LABEL, F.col(LABEL).cast("double"))
     scaler = fit_scaler(label_rows)
     scaled = scaler.transform(label_rows)
     train = scaled.filter(F.col(SIDE) == "train")
@@ -107,6 +113,13 @@ def fit_models(split_rows: DataFrame, kinds: list[str] = MODEL_NAMES) -> FittedM
     return FittedModels(models, n_rows, n_train, n_rows - n_train)
 
 
+def fit_logistic(rows: DataFrame, features: list[str] = S.MODEL_FEATURES) -> PipelineModel:
+    """Standardizer and logistic regression, both fitted on all ``rows``."""
+    labelled = rows.withColumn(LABEL, F.col(LABEL).cast("double"))
+    scaler = fit_scaler(labelled, features)
+    return PipelineModel(stages=[*scaler.stages, logistic_estimator(rows.count()).fit(scaler.transform(labelled))])
+
+
 def class_one_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with ``probability`` of class 1 and ``predicted`` (1 above 0.5)."""
     scored = model.transform(rows)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume import schemas as S
-from brume.functions.calendar import season_of_month
+from brume.functions.calendar import DEFAULT_TZ, season_of_month, to_local
+from brume.operators.evenings import EVENING_START_MINUTE
 from brume.operators.features import series_order
 from brume.operators.series import PART, own_rows, series_window, split_series
 from brume.operators.sizing import join_small, settle
@@ -54,6 +55,62 @@ def season_fog_rates(labels: DataFrame) -> DataFrame:
     )
 
 
+def network_fog_rates(labels: DataFrame, stations: DataFrame) -> DataFrame:
+    """Share of labelled evenings that were foggy, per station network and season.
+
+    Every evening weighs the same. Stations missing from ``stations`` count under network NULL.
+    """
+    networks = stations.select("station_id", "network")
+    return (
+        season_fog_rates(labels)
+        .join(networks, "station_id", "left")
+        .groupBy("network", "season")
+        .agg(
+            F.count(F.lit(1)).alias("stations"),
+            F.sum("evenings").alias("evenings"),
+            F.sum("foggy_evenings").alias("foggy_evenings"),
+        )
+        .withColumn("rate", F.col("foggy_evenings") / F.col("evenings"))
+    )
+
+
+def onset_lead_times(onsets: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per station: how many foggy and clear evenings had a fog onset earlier that local day,
+    and how many minutes before the evening window the last one came.
+
+    An onset on a clear evening is a false alarm. Onsets within or after the window, and on
+    days without an evening label, count nowhere.
+    """
+    local = to_local(F.col("onset_time"))
+    window_start = F.to_date(local).cast("timestamp_ntz") + F.expr(f"INTERVAL {EVENING_START_MINUTE} MINUTES")
+    # The clock changes at night, so a lead across the change is measured between UTC times.
+    start_utc = F.convert_timezone(F.lit(DEFAULT_TZ), F.lit("UTC"), window_start)
+    elapsed = (
+        F.unix_micros(start_utc.cast("timestamp")) - F.unix_micros(F.col("onset_time").cast("timestamp"))
+    ) / F.lit(6e7)
+    warnings = (
+        onsets.filter(local < window_start)
+        .groupBy("station_id", F.to_date(local).alias("local_date"))
+        .agg(F.min(elapsed).alias("lead"))
+    )
+    foggy, warned = F.col("is_foggy_at_7pm"), F.col("lead").isNotNull()
+    lead_of_foggy = F.when(foggy, F.col("lead"))
+    return (
+        labels.filter(foggy.isNotNull())
+        .join(warnings, ["station_id", "local_date"], "left")
+        .groupBy("station_id")
+        .agg(
+            F.count_if(foggy).alias("foggy_evenings"),
+            F.count_if(foggy & warned).alias("foggy_warned"),
+            F.count_if(~foggy).alias("clear_evenings"),
+            F.count_if(~foggy & warned).alias("clear_warned"),
+            F.min(lead_of_foggy).alias("min_lead_minutes"),
+            F.median(lead_of_foggy).alias("median_lead_minutes"),
+            F.max(lead_of_foggy).alias("max_lead_minutes"),
+        )
+    )
+
+
 def fog_rate_by_dewpoint_spread(features: DataFrame) -> DataFrame:
     """Share of foggy reports per whole-degree bin of temperature minus dew point."""
     return (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume import schemas as S
@@ -14,6 +14,7 @@ from brume.operators.series import (
     series_window,
     split_series,
 )
+from brume.operators.stage import stage_observations
 
 # Internal column holding each report's position in its station's series order.
 SERIES_POSITION = "_series_position"
@@ -89,3 +90,49 @@ def build_features(staged: DataFrame, part_rows: int | None = None) -> DataFrame
     One shuffle on (station, part); see :mod:`brume.operators.series`.
     """
     return feature_series(staged, part_rows).drop(SERIES_POSITION)
+
+
+HOUR = 3_600_000_000  # microseconds
+LONG_RANGE_SPECS = [
+    ("altimeter_delta", "altimeter_inhg"),
+    ("temp_delta", "temp_c"),
+    ("humidity_delta", "humidity_percent"),
+    ("visibility_delta", "visibility_km"),
+]
+
+
+def long_range_features(clean: DataFrame, hours: tuple[int, ...] = (6, 12), part_days: int = 30) -> DataFrame:
+    """Per station and time: change of pressure, temperature, humidity and visibility over true
+    hours, and the share of foggy readings in the 24 hours before.
+
+    The earlier reading is the latest one at or up to an hour before that moment; without it,
+    or without either value, the change is NULL. Of several reports at one time the last in
+    series order counts; reports without a readable time are left out.
+
+    A station's readings are cut into parts of ``part_days`` days, each with a copy of the 24
+    hours before it. One reading per time is left by then, so a part's size has a bound.
+    """
+    last = F.max(F.struct(*[c for c in S.STAGED_BASE_COLUMNS if c not in ("station_id", "timestamp")]))
+    readings = (
+        clean.filter(F.col("timestamp").isNotNull())
+        .groupBy("station_id", "timestamp")
+        .agg(last.alias("_last"))
+        .select("station_id", "timestamp", "_last.*", F.lit(None).cast("double").alias("feels_like_f"))
+    )
+    labelled = label_fog(stage_observations(readings)).select(
+        "station_id", "timestamp_dt", "is_foggy", *[source for _, source in LONG_RANGE_SPECS],
+        F.unix_micros("timestamp").alias("_t"),
+    )
+    length = part_days * 24 * HOUR
+    own, reaches = [F.floor((F.col("_t") + F.lit(ahead)) / F.lit(length)) for ahead in (0, 24 * HOUR)]
+    parts = labelled.withColumns({"_own": own, PART: F.explode(F.sequence(own, reaches))})
+    series = Window.partitionBy("station_id", PART).orderBy("_t")
+    values = F.struct(*[source for _, source in LONG_RANGE_SPECS])
+    earlier = {f"_{h}": F.last(values).over(series.rangeBetween(-(h + 1) * HOUR, -h * HOUR)) for h in hours}
+    day_before = series.rangeBetween(-24 * HOUR, -1)
+    earlier["foggy_share_24hr"] = F.avg(F.col("is_foggy").cast("int")).over(day_before)
+    changes = [
+        (F.col(source) - F.col(f"_{h}")[source]).alias(f"{name}_{h}hr") for name, source in LONG_RANGE_SPECS for h in hours
+    ]
+    own_readings = parts.withColumns(earlier).filter(F.col(PART) == F.col("_own"))
+    return own_readings.select("station_id", "timestamp_dt", *changes, "foggy_share_24hr")

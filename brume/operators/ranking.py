@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brume.operators.sizing import join_small
+from brume.operators.sizing import join_small, settle
 
 BUCKET = "_rank_bucket"
 
@@ -60,3 +60,31 @@ def score_bucket(score: Column, buckets: int = 4096, descending: bool = False) -
 def hash_bucket(h: Column, bits: int = 12) -> Column:
     """Monotone bucket of a 64-bit hash: its top ``bits`` bits, sign included."""
     return F.shiftright(h, 64 - bits)
+
+
+def exact_medians(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Exact ``median`` of a double column per group (mean of the middle two for an even count).
+
+    Approximate quantiles just below and above the middle first enclose it. Only the
+    values between them, under a thousandth of a group, are then put in order, so a group
+    that holds a large share of all rows stays spread out. Group columns hold no NULL.
+    """
+    margin, accuracy = 0.0004, 10_000
+    rows = df.filter(F.col(value).isNotNull())
+    band = rows.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_band"),
+    )
+    near = rows.join(settle(band), group).filter(F.col(value) <= F.col("_band")[1])
+    inside = F.when(F.col(value) >= F.col("_band")[0], F.col(value))
+    counted = near.groupBy(*group, "_n", inside.alias("_value")).agg(F.count(F.lit(1)).alias("_count"))
+    up_to = F.sum("_count").over(
+        Window.partitionBy(*group).orderBy(F.col("_value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    ranked = counted.withColumn("_last", up_to)
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_last") >= rank) & (F.col("_last") - F.col("_count") < rank), F.col("_value")))
+
+    low, high = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    return ranked.groupBy(*group).agg(((at(low) + at(high)) / 2).alias("median"))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from brume import schemas as S
 from brume.ml.train import LOGISTIC, RANDOM_FOREST, class_one_probability
+from brume.operators.ranking import exact_medians
+from brume.operators.sizing import settle
 from brume.session import shared_dir
 
 MALFORMED = "Malformed request"
@@ -224,9 +226,71 @@ def expand_what_if(forms: DataFrame) -> DataFrame:
     return forms.select("submission_id", F.array(*[values[n] for n in S.MODEL_FEATURES]).alias("features"))
 
 
-def fill_form_defaults(forms: DataFrame) -> DataFrame:
-    """Replace inputs left empty with the form's defaults."""
-    return forms.fillna(dict(zip(FORM_INPUTS, FORM_DEFAULTS)))
+def complete_form_inputs(forms: DataFrame) -> DataFrame:
+    """Submissions with every input left empty set to the form's starting value, and
+    ``filled_inputs``, the names of those inputs in form order."""
+    filled = F.array_compact(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in FORM_INPUTS]))
+    values = [
+        F.coalesce(F.col(n).cast("double"), F.lit(start)).alias(n) for n, start in zip(FORM_INPUTS, FORM_DEFAULTS)
+    ]
+    return forms.select("submission_id", *values, filled.alias("filled_inputs"))
+
+
+def earliest_copy(columns: list[str]) -> Column:
+    """Aggregate over the copies of one request: the columns other than ``request_id`` of the
+    copy received first."""
+    rest = [c for c in columns if c not in ("request_id", "received_at")]
+    return F.min(F.struct("received_at", *rest))
+
+
+def request_latency(requests: DataFrame, late_hours: float = 1.0) -> DataFrame:
+    """Per client and UTC day: requests, those received more than ``late_hours`` after they
+    were sent, and the median and longest delay in seconds.
+
+    Copies of a request count once, by the copy received first. The delay is negative when
+    the client's clock runs ahead."""
+    first = requests.groupBy("request_id").agg(earliest_copy(["sent_at", "client"]).alias("c")).select("c.*")
+    delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    delays = first.select("client", F.to_date("received_at").alias("day"), delay.alias("delay")).checkpoint()
+    totals = delays.groupBy("client", "day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("delay") > F.lit(late_hours * 3600)).alias("late_requests"),
+        F.max("delay").alias("max_delay_seconds"),
+    )
+    medians = exact_medians(delays, ["client", "day"], "delay").withColumnRenamed("median", "median_delay_seconds")
+    return totals.join(medians, ["client", "day"], "left").select(
+        "client", "day", "requests", "late_requests", "median_delay_seconds", "max_delay_seconds"
+    )
+
+
+def feature_drift(accepted: DataFrame, training: DataFrame) -> DataFrame:
+    """Per UTC day and model feature: how the day's requests compare with the training rows.
+
+    ``accepted`` holds parsed requests, of which each id counts once, by the copy received
+    first; ``training`` holds the features as double columns. ``outside_share`` is the share of
+    requests below the smallest or above the largest training value."""
+
+    def by_feature(rows: DataFrame, keep: list[Column], values: list[Column]) -> DataFrame:
+        cells = [F.struct(F.lit(n).alias("feature"), v.alias("value")) for n, v in zip(S.MODEL_FEATURES, values)]
+        return rows.select(*keep, F.inline(F.array(*cells)))
+
+    first = accepted.groupBy("request_id").agg(earliest_copy(["features"]).alias("c")).select("c.*")
+    items = [F.col("features")[i] for i in range(len(S.MODEL_FEATURES))]
+    asked = by_feature(first, [F.to_date("received_at").alias("day")], items).checkpoint()
+    learned = by_feature(training, [], [F.col(n) for n in S.MODEL_FEATURES])
+    limits = learned.groupBy("feature").agg(F.min("value").alias("_low"), F.max("value").alias("_high"))
+    limits = limits.join(exact_medians(learned, ["feature"], "value"), "feature")
+    limits = settle(limits.withColumnRenamed("median", "training_median"))
+    outside = (F.col("value") < F.col("_low")) | (F.col("value") > F.col("_high"))
+    days = asked.join(limits, "feature", "left").groupBy("day", "feature").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.first("training_median").alias("training_median"),
+        F.avg(outside.cast("int")).alias("outside_share"),
+    )
+    medians = exact_medians(asked, ["day", "feature"], "value").withColumnRenamed("median", "request_median")
+    return days.join(medians, ["day", "feature"]).select(
+        "day", "feature", "requests", "request_median", "training_median", "outside_share"
+    )
 
 
 def format_probability(df: DataFrame) -> DataFrame:

@@ -1,25 +1,29 @@
 """Training and evaluation jobs for the fog classifiers.
 
-The labelled complete evening rows are computed once per session and data folder,
-written to the shared checkpoint folder (so model fitting, which passes over
-them many times, does not rerun the report pipeline) and split once. Both
-classifiers are fitted on the same rows, scaler and split.
+The labelled complete evening rows are computed and split once for the reports as they
+are, and stored with both fitted classifiers. Later jobs and sessions with the same state
+folder load them; new reports lead to new models.
 """
 
 from __future__ import annotations
 
 import posixpath
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brume import schemas as S
 from brume.ml import dataset as D
 from brume.ml import metrics as M
 from brume.ml import train as TR
 from brume.plans import pipeline as P
+from brume.plans.files import work_dir
 from brume.session import job_dir, shared_dir
+from brume.sources import store as ST
+from brume.sources import tables
 
 
 @dataclass
@@ -28,7 +32,12 @@ class ModelRun:
     fitted: TR.FittedModels
 
 
-_RUNS: dict[tuple[str, str], ModelRun] = {}
+_RUNS: dict[str, ModelRun] = {}
+
+
+def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled complete evenings with the 24 features, before any split."""
+    return D.model_rows(P.training_table(spark, data_dir))
 
 
 def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,15 +46,39 @@ def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_run(spark: SparkSession, data_dir: str) -> ModelRun:
-    key = (spark.sparkContext.applicationId, data_dir)
+    """The stored rows and models of a data folder's reports.
+
+    They are fitted and saved when no earlier job or session has done so for the reports
+    as they are now; otherwise the saved ones are loaded.
+    """
+    home = work_dir(spark, data_dir, "models", tables.table_version(spark, data_dir, "raw_reports"))
+    key = f"{spark.sparkContext.applicationId} {home}"
     if key not in _RUNS:
-        shared_dir(spark)
-        rows = D.model_rows(P.training_table(spark, data_dir))
-        rows = D.stratified_split(rows.checkpoint()).checkpoint()
-        _RUNS[key] = ModelRun(rows, TR.fit_models(rows))
+        saved = ST.read_text(spark, posixpath.join(home, "_current"))
+        if saved is None:
+            saved = uuid.uuid4().hex
+            _fit_and_save(spark, data_dir, posixpath.join(home, saved))
+            ST.write_text(spark, posixpath.join(home, "_current"), saved)
+        _RUNS[key] = _load(spark, posixpath.join(home, saved))
     return _RUNS[key]
 
 
+def _fit_and_save(spark: SparkSession, data_dir: str, path: str) -> None:
+    shared_dir(spark)
+    rows = D.stratified_split(training_rows(spark, data_dir).checkpoint())
+    rows.write.parquet(posixpath.join(path, "rows"))
+    fitted = TR.fit_models(spark.read.parquet(posixpath.join(path, "rows")))
+    for name, model in fitted.models.items():
+        TR.save_model(model, posixpath.join(path, name))
+
+
+def _load(spark: SparkSession, path: str) -> ModelRun:
+    rows = spark.read.parquet(posixpath.join(path, "rows"))
+    models = {name: TR.load_model(posixpath.join(path, name)) for name in TR.MODEL_NAMES}
+    n, train = rows.agg(F.count(F.lit(1)), F.count_if(F.col(D.SIDE) == "train")).first()
+    return ModelRun(rows, TR.FittedModels(models, n, train, n - train))
+
+
 def _metrics_row(spark: SparkSession, data_dir: str, kinds: list[str]) -> DataFrame:
     run = model_run(spark, data_dir)
     metrics = M.binary_metrics(predict_test_rows(spark, data_dir)).filter(F.col("model").isin(kinds))
@@ -98,11 +131,15 @@ def predict_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_training_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled complete evening scored by both models, with its split side."""
+    """Every labelled complete evening scored by both models, with its split side, stored as
+    the scored history table."""
     run = model_run(spark, data_dir)
-    return _scored(spark, data_dir, run.rows).select(
+    scored = _scored(spark, data_dir, run.rows).select(
         "model", "local_date", "station_id", "label", "probability", F.col(D.SIDE).alias("side")
     )
+    history = ST.VersionedTable(spark, work_dir(spark, data_dir, "scored_history"))
+    history.write(scored, sort_by=["model", *S.TRAINING_KEYS])
+    return history.read()
 
 
 def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +162,44 @@ def roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_curve(predict_test_rows(spark, data_dir))
 
 
+def model_calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed fog share against mean probability in ten bins, per model."""
+    return M.calibration_bins(predict_test_rows(spark, data_dir), TR.MODEL_NAMES)
+
+
+def next_evening_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fog probability of each station's next evening, from its latest complete evening.
+
+    A logistic model learns from all evenings whose next day has a label: the features of
+    an evening and whether it was foggy, against whether the next was. Without both
+    outcomes among them the probability is NULL.
+    """
+    shared_dir(spark)
+    features = [*S.MODEL_FEATURES, "foggy_today"]
+    training = P.training_table(spark, data_dir).dropna(subset=S.TRAINING_COLUMNS)
+    evenings = training.select(
+        *S.TRAINING_KEYS,
+        *[expr.alias(name) for name, expr in D.feature_columns().items()],
+        F.col(S.LABEL_COLUMN).cast("double").alias("foggy_today"),
+    ).checkpoint()
+    next_labels = P.evening_labels(spark, data_dir).filter(F.col(S.LABEL_COLUMN).isNotNull()).select(
+        F.date_sub("local_date", 1).alias("local_date"), "station_id", F.col(S.LABEL_COLUMN).cast("int").alias(D.LABEL)
+    )
+    pairs = evenings.join(next_labels, S.TRAINING_KEYS).checkpoint()
+    latest = evenings.groupBy("station_id").agg(F.max_by(F.struct("local_date", *features), "local_date").alias("e"))
+    latest = latest.select("station_id", "e.*")
+    if pairs.select(D.LABEL).distinct().count() == 2:
+        scored = TR.class_one_probability(TR.fit_logistic(pairs, features), latest)
+    else:
+        scored = latest.withColumn(TR.PROBABILITY, F.lit(None).cast("double"))
+    return scored.select(
+        "station_id",
+        F.col("local_date").alias("based_on"),
+        F.date_add("local_date", 1).alias("forecast_date"),
+        F.col(TR.PROBABILITY).alias("probability_of_fog"),
+    )
+
+
 def metrics_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy and AUC per model and station."""
     return M.metrics_by_station(predict_test_rows(spark, data_dir))
@@ -159,11 +234,7 @@ _COEFFICIENTS = T.StructType(
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of logistic regression fitted on all labelled complete rows
     (standardized features), with the intercept at position 0."""
-    rows = split_rows(spark, data_dir).withColumn("label", F.col("label").cast("double"))
-    scaler = TR.fit_scaler(rows)
-    scaled = scaler.transform(rows)
-    model = TR.logistic_estimator(rows.count()).fit(scaled)
-    lr = TR.PipelineModel(stages=scaler.stages + [model])
+    lr = TR.fit_logistic(split_rows(spark, data_dir))
     return spark.createDataFrame(TR.coefficients(lr), _COEFFICIENTS)
 
 

@@ -7,10 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brume.operators import climate, clean, evenings, quality
+from brume.operators import climate, clean, evenings, features, quality
 from brume.plans import pipeline as P
+from brume.plans.files import work_dir
 from brume.session import use_utc
 from brume.sources import tables
+from brume.sources.store import VersionedTable
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +60,10 @@ def exclude_gap_days(spark: SparkSession, data_dir: str) -> DataFrame:
 # Raw-report checks.
 
 def numeric_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric cells whose text is neither a number nor the missing marker."""
-    return clean.numeric_parse_failures(_raw(spark, data_dir))
+    """Numeric cells whose text is neither a number nor the missing marker, stored for review."""
+    quarantine = VersionedTable(spark, work_dir(spark, data_dir, "quarantined_cells"))
+    quarantine.write(clean.numeric_parse_failures(_raw(spark, data_dir)))
+    return quarantine.read()
 
 
 def drop_duplicate_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +88,15 @@ def data_quality_by_station_month(spark: SparkSession, data_dir: str) -> DataFra
 
 # Clean-report profiles.
 
-def check_not_null_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """NULL counts of the required clean columns (time, temperature)."""
-    return quality.check_not_null(P.clean_reports(spark, data_dir))
+def check_not_null_reports(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """NULL counts of the required clean columns (time, temperature).
+
+    The check passes when both are 0. With ``strict`` a failed check raises, which stops a
+    scheduled job before the steps that follow it."""
+    clean_rows = P.clean_reports(spark, data_dir)
+    if strict:
+        quality.assert_not_null(clean_rows)
+    return quality.check_not_null(clean_rows)
 
 
 def profile_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +171,21 @@ def fog_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.fog_onsets(P.labelled_reports(spark, data_dir))
 
 
+def station_network_fog_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of foggy evenings per station network and season."""
+    return climate.network_fog_rates(P.evening_labels(spark, data_dir), tables.stations(spark, data_dir))
+
+
+def fog_onset_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long before the evening fog sets in, per station."""
+    return climate.onset_lead_times(fog_onsets(spark, data_dir), P.evening_labels(spark, data_dir))
+
+
+def long_range_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes over 6 and 12 hours and the last day's fog share, per station and time."""
+    return features.long_range_features(P.clean_reports(spark, data_dir))
+
+
 def fog_rate_by_dewpoint_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of foggy reports per whole-degree dew-point spread."""
     return climate.fog_rate_by_dewpoint_spread(P.labelled_reports(spark, data_dir))
@@ -168,8 +193,8 @@ def fog_rate_by_dewpoint_spread(spark: SparkSession, data_dir: str) -> DataFrame
 
 def station_evening_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station, how many evenings survive each step toward training."""
-    features = P.feature_reports_with_position(spark, data_dir)
-    return climate.station_evening_coverage(evenings.training_of(evenings.evening_summary(features)))
+    reports = P.feature_reports_with_position(spark, data_dir)
+    return climate.station_evening_coverage(evenings.training_of(evenings.evening_summary(reports)))
 
 
 def training_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:

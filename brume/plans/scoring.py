@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brume.ml.train import LOGISTIC
 from brume.operators import requests as R
-from brume.plans.modelling import model_run
-from brume.session import use_utc
+from brume.plans.modelling import model_run, training_rows
+from brume.session import shared_dir, use_utc
 from brume.sources import tables
 
 
@@ -51,3 +51,20 @@ def what_if_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected requests per UTC day and error message."""
     return R.request_error_summary(R.validate_requests(_requests(spark, data_dir)))
+
+
+def complete_form_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form submissions with the inputs left empty set to the form's starting values."""
+    return R.complete_form_inputs(tables.form_inputs(spark, data_dir))
+
+
+def request_latency_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay between sending and receiving requests, per client and UTC day."""
+    shared_dir(spark)
+    return R.request_latency(_requests(spark, data_dir))
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests' feature values against those the models learned from, per UTC day."""
+    shared_dir(spark)
+    return R.feature_drift(parse_requests(spark, data_dir), training_rows(spark, data_dir).checkpoint())

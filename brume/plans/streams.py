@@ -52,7 +52,7 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     models = model_run(spark, data_dir).fitted.models
     sink, checkpoint = _paths(spark, data_dir, "scored_requests")
     SJ.score_request_stream(table_stream(spark, data_dir, "fog_requests"), models, sink, checkpoint)
-    return spark.read.parquet(sink)
+    return SJ.read_scores(spark, sink)
 
 
 def request_volume_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +69,4 @@ def dedupe_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     sink, checkpoint = _paths(spark, data_dir, "deduped_requests")
     source = table_stream(spark, data_dir, "fog_requests")
     SJ.dedupe_request_stream(source, sink, checkpoint)
-    return SJ.read_deduped(spark, sink, source.columns)
+    return SJ.read_deduped(spark, sink, source.schema)

@@ -56,7 +56,8 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small file, or None without such a file."""
     fs, hpath = _hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return None
@@ -70,7 +71,7 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small file in one step, so that readers find the old text or the new one."""
     jvm = spark.sparkContext._jvm
     fs, hpath = _hadoop_fs(spark, path)
@@ -95,7 +96,7 @@ class VersionedTable:
         self.root = root
 
     def current_version(self) -> int | None:
-        text = _read_text(self.spark, posixpath.join(self.root, "_current"))
+        text = read_text(self.spark, posixpath.join(self.root, "_current"))
         return int(text) if text else None
 
     def version_path(self, version: int) -> str:
@@ -111,7 +112,7 @@ class VersionedTable:
         """Write ``df`` as the next version and make it current; returns its number."""
         version = (self.current_version() or 0) + 1
         materialize(df, self.version_path(version), sort_by)
-        _write_text(self.spark, posixpath.join(self.root, "_current"), str(version))
+        write_text(self.spark, posixpath.join(self.root, "_current"), str(version))
         return version
 
 

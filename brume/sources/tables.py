@@ -15,6 +15,14 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Text that changes when a stored table does: from its file count, bytes and time of change."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size = fs.getContentSummary(path)
+    return f"{size.getFileCount()}-{size.getLength()}-{fs.getFileStatus(path).getModificationTime()}"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one stored table. Filters and column choices push down into the scan.
 
