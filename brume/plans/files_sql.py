@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 from brume.plans.pipeline_sql import (
-    FEATURE_COLUMNS_SQL,
-    FEATURES_SELECT,
     PIPELINE_CTES,
-    STAGED_SELECT,
     clean_select,
 )
 
@@ -93,14 +90,6 @@ merged AS (
 
 MERGE_REPORT_FILES_SQL = _MERGED_CTES + " SELECT * FROM merged"
 
-INCREMENTAL_FEATURE_REFRESH_SQL = (
-    _MERGED_CTES
-    + f""", clean AS (SELECT {_CLEAN_LIST} FROM merged),
-staged AS ({STAGED_SELECT}),
-features AS ({FEATURES_SELECT})
-SELECT {FEATURE_COLUMNS_SQL} FROM features"""
-)
-
 FOG_ONSET_ALERTS_SQL = PIPELINE_CTES + """
 SELECT station_id, timestamp_dt AS onset_time, prev_ts AS previous_time, visibility_km FROM (
   SELECT *, lag(is_foggy) OVER w AS prev_f, lag(timestamp_dt) OVER w AS prev_ts

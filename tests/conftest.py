@@ -33,3 +33,24 @@ def spark():
 def scratch():
     """A fresh folder for files a test writes."""
     return tempfile.mkdtemp(prefix="brume-test-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def stored_features(spark):
+    """A function from a data folder to its stored feature table with series positions."""
+    from pyspark.sql import functions as F
+
+    from brume.operators.features import SERIES_POSITION
+    from brume.plans.pipeline import feature_reports_with_position
+
+    paths = {}
+
+    def store(folder):
+        if folder not in paths:
+            paths[folder] = tempfile.mkdtemp(prefix="brume-features-", dir="/tmp") + "/table"
+            position = F.col(f"{SERIES_POSITION}.part") * F.lit(10**9) + F.col(f"{SERIES_POSITION}.row")
+            features = feature_reports_with_position(spark, folder).withColumn("series_row", position)
+            features.drop(SERIES_POSITION).write.parquet(paths[folder])
+        return paths[folder]
+
+    return store

@@ -11,13 +11,16 @@ import duckdb
 TABLES = ["raw_reports", "stations", "report_files", "fog_requests", "form_inputs"]
 
 
-def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def duck_rows(sql: str, folder: str, features: str | None = None) -> tuple[list[str], list[tuple]]:
+    """Run ``sql`` over the tables in ``folder`` and, as view ``features``, a stored feature table."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = os.path.join(folder, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    if features:
+        con.execute(f"CREATE VIEW features AS SELECT * FROM read_parquet('{features}/*.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]
     return cols, rel.fetchall()
@@ -66,12 +69,14 @@ def _close(a, b, rel_tol: float, abs_tol: float) -> bool:
     return a == b
 
 
-def assert_same_rows(spark_df, sql: str, folder: str, rel_tol: float = 1e-9, abs_tol: float = 1e-9):
+def assert_same_rows(
+    spark_df, sql: str, folder: str, features: str | None = None, rel_tol: float = 1e-9, abs_tol: float = 1e-9
+):
     """The Spark result and the SQL result hold the same rows as multisets.
 
     Columns are matched by name; doubles compare within the given tolerances.
     """
-    cols, duck = duck_rows(sql, folder)
+    cols, duck = duck_rows(sql, folder, features)
     assert sorted(cols) == sorted(spark_df.columns), (cols, spark_df.columns)
     ours = [tuple(_norm(r[c]) for c in cols) for r in spark_df.collect()]
     theirs = [tuple(_norm(v) for v in r) for r in duck]

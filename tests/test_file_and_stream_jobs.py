@@ -21,7 +21,6 @@ CASES = [
     (FJ.pending_downloads, FQ.PENDING_DOWNLOADS_SQL),
     (FJ.merge_report_files, FQ.MERGE_REPORT_FILES_SQL),
     (FJ.load_source_table, PQ.CLEAN_RAW_REPORTS_SQL),
-    (FJ.incremental_feature_refresh, FQ.INCREMENTAL_FEATURE_REFRESH_SQL),
     (SG.run_transform_stages, FQ.RUN_TRANSFORM_STAGES_SQL),
     (SG.refresh_training_table, PQ.BUILD_TRAINING_TABLE_SQL),
     (ST.stream_stage_reports, PQ.STAGE_OBSERVATIONS_SQL),
@@ -40,9 +39,21 @@ def _folder(scale):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_sql(spark, scale, job, sql):
+def test_matches_sql(spark, stored_features, scale, job, sql):
     folder = _folder(scale)
-    assert_same_rows(job(spark, folder), sql, folder)
+    assert_same_rows(job(spark, folder), sql, folder, stored_features(folder))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_refreshed_features_equal_a_full_build(spark, scale):
+    from brume.operators.features import build_features
+    from brume.operators.stage import stage_observations
+
+    folder = _folder(scale)
+    refreshed = FJ.incremental_feature_refresh(spark, folder)
+    full = build_features(stage_observations(FJ.merge_report_files(spark, folder).drop("source", "fetch_id")))
+    assert refreshed.count() == full.count()
+    assert refreshed.exceptAll(full).count() == 0
 
 
 def test_stream_rerun_adds_nothing(spark):

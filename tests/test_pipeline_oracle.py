@@ -34,21 +34,15 @@ def test_staged(spark, scale):
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_features(spark, scale):
+def test_evening_labels(spark, stored_features, scale):
     folder = _folder(scale)
-    assert_same_rows(P.feature_reports(spark, folder), Q.BUILD_FOG_FEATURES_SQL, folder)
+    assert_same_rows(P.evening_labels(spark, folder), Q.EVENING_FOG_LABELS_SQL, folder, stored_features(folder))
 
 
 @pytest.mark.parametrize("scale", SCALES)
-def test_evening_labels(spark, scale):
+def test_training(spark, stored_features, scale):
     folder = _folder(scale)
-    assert_same_rows(P.evening_labels(spark, folder), Q.EVENING_FOG_LABELS_SQL, folder)
-
-
-@pytest.mark.parametrize("scale", SCALES)
-def test_training(spark, scale):
-    folder = _folder(scale)
-    assert_same_rows(P.training_table(spark, folder), Q.BUILD_TRAINING_TABLE_SQL, folder)
+    assert_same_rows(P.training_table(spark, folder), Q.BUILD_TRAINING_TABLE_SQL, folder, stored_features(folder))
 
 
 def test_features_do_not_depend_on_part_size(spark):

@@ -50,9 +50,9 @@ def _folder(scale):
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_sql(spark, scale, job, sql):
+def test_matches_sql(spark, stored_features, scale, job, sql):
     folder = _folder(scale)
-    assert_same_rows(job(spark, folder), sql, folder, rel_tol=1e-9, abs_tol=1e-9)
+    assert_same_rows(job(spark, folder), sql, folder, stored_features(folder))
 
 
 def _within_rank(values_sorted, value, q, slack):

@@ -11,6 +11,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from brume import schemas as S
 from brume.operators.clean import clean_observations
 from brume.operators.climate import fog_onsets
 from brume.operators.evenings import evening_fog_labels
@@ -70,15 +71,17 @@ def test_report_streams_with_late_rows_and_restart(spark, scratch):
     _same(SJ.read_evening_labels(spark, f"{scratch}/labels"), evening_fog_labels(label_fog(staged)))
 
 
-def test_request_dedupe_stream_across_batches(spark, scratch):
+@pytest.mark.parametrize("reverse", [False, True], ids=["in order", "latest copies first"])
+def test_request_dedupe_stream_across_batches(spark, scratch, reverse):
     requests = spark.read.parquet(f"{_folder()}/fog_requests.parquet")
     lo, hi = requests.agg(F.min("received_at"), F.max("received_at")).first()
     span = (hi - lo).total_seconds() or 1.0
     part = F.least(F.floor((F.unix_seconds("received_at") - F.lit(int(lo.timestamp()))) / F.lit(span / 4)), F.lit(3))
+    part = F.lit(3) - part if reverse else part
     _write_parts(requests, f"{scratch}/requests", 4, part)
     stream = _stream(spark, requests.schema, f"{scratch}/requests")
     SJ.dedupe_request_stream(stream, f"{scratch}/kept", f"{scratch}/ck_kept")
-    kept = spark.read.parquet(f"{scratch}/kept").select(*requests.columns)
+    kept = SJ.read_deduped(spark, f"{scratch}/kept", requests.schema)
     first = requests.groupBy("request_id").agg(
         F.min_by(F.struct(*requests.columns), F.struct("received_at", "sent_at", "client", "payload")).alias("r")
     ).select("r.*")
@@ -100,3 +103,34 @@ def test_request_volume_stream_equals_batch_counts(spark, scratch):
         F.date_trunc("minute", "received_at").alias("window_start"), outcome.alias("outcome")
     ).agg(F.count(F.lit(1)).alias("requests"))
     _same(got, expected)
+
+
+def _report(station, valid, foggy):
+    """A report made up for the test: overcast at 500 feet, or a clear sky."""
+    row = {c: "M" for c in S.RAW_COLUMNS} | {"station": station, "valid": valid, "lon": "-122.5", "lat": "37.5"}
+    row |= {"skyc1": "OVC", "skyl1": "500"} if foggy else {"skyc1": "CLR"}
+    return tuple(row[c] for c in S.RAW_COLUMNS)
+
+
+def test_onsets_keep_station_codes_and_unreadable_times(spark, scratch):
+    """Late reports replace the onsets after them; code 069 stays text; a foggy report without a
+    readable time opens its series in every later batch too."""
+    schema = ", ".join(f"{c} string" for c in S.RAW_COLUMNS)
+    batches = [
+        [_report("069", "2024-01-10 10:00", False), _report("069", "2024-01-10 12:00", True), _report("A", "soon", True)],
+        [_report("069", "2024-01-10 11:00", True), _report("A", "2024-01-10 12:00", False)],
+        [_report("A", "2024-01-10 13:00", True)],
+    ]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/source/part={i}")
+        stream = _stream(spark, schema, f"{scratch}/source")
+        SJ.onset_alert_stream(stream, f"{scratch}/rows", f"{scratch}/alerts", f"{scratch}/progress")
+    got = {(r.station_id, r.onset_time and r.onset_time.hour) for r in SJ.read_onset_alerts(spark, f"{scratch}/alerts").collect()}
+    assert got == {("069", 11), ("A", None), ("A", 13)}
+
+
+def test_stream_scores_equal_batch_scores(spark):
+    from brume.plans import scoring, streams
+
+    folder = data_dir("sf0.001")
+    _same(streams.score_request_stream(spark, folder), scoring.score_fog_requests(spark, folder))
