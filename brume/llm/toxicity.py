@@ -7,8 +7,9 @@ neutral instead of extreme. A document is scored by its log-likelihood under the
 model minus that under the ordinary one, per byte, over the whole text and over its most
 toxic stretch; a small logistic regression turns the two into a probability.
 
-All n-grams are hashed into tables of a fixed size, which bounds what is collected and
-broadcast whatever the size of the corpus.
+The continuation counts are exact and stay in Spark, however many runs of bytes the corpus
+has. Only those of n-grams that the labelled sample has are looked up. The class n-grams are
+hashed into tables of a fixed size, as the sample is bounded.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume.llm.labelled import fit_logistic, labelled_sample
@@ -27,7 +28,7 @@ from brume.llm.text_arrays import _LOWER, _SPACE, slices, utf8
 
 ORDER = 6
 """Bytes in a class n-gram: five of context and the next one."""
-GRAM_BITS, CONTEXT_BITS, SHARED_BITS = 21, 20, 18
+GRAM_BITS, CONTEXT_BITS = 21, 20
 DISCOUNT = 1.0
 """Taken from every count, so that a run of letters seen once in a class weighs nothing."""
 STRETCH = 16
@@ -35,6 +36,7 @@ STRETCH = 16
 
 _FOLD = np.where(_SPACE, 0x20, _LOWER).astype(np.uint32) + 1
 _FOLD[0] = 0
+_CODE_BITS = 9
 _WEIGHTS = np.array([2654435761, 2246822519, 3266489917, 668265263, 374761393, 2869860233], dtype=np.uint32)
 
 
@@ -67,9 +69,14 @@ def _grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return _slot(gram, GRAM_BITS), _slot(context, CONTEXT_BITS)
 
 
-def _shared(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots of each position's lower-order n-gram (four bytes) and its context (three)."""
-    return _slot(_run(codes, 4), SHARED_BITS), _slot(_run(codes, 3, back=1), SHARED_BITS)
+def _exact(codes: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` bytes that end at each position, as one number; the last byte is lowest."""
+    n = len(codes) - ORDER + 1
+    total = np.zeros(n, dtype=np.int64)
+    for first in range(ORDER - size, ORDER):
+        total <<= _CODE_BITS
+        total |= codes[first : first + n]
+    return total
 
 
 @dataclass(frozen=True)
@@ -104,35 +111,37 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def continuation_counts(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct left neighbours of every lower-order n-gram and context in the corpus."""
+def continuation_counts(documents: DataFrame) -> DataFrame:
+    """Distinct left neighbours of every lower-order n-gram (four bytes) in the corpus.
+
+    Returns lower (the n-gram), n_lower (its distinct left neighbours) and n_context (the
+    sum of n_lower over all n-grams with the same first three bytes).
+    """
 
-    def distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # One bit for each slot tells which runs this task has already reported.
-        lower = np.zeros(1 << GRAM_BITS, dtype=np.int64)
+    def new_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Each slot has the last run reported from it. A run is left out only if it is that one.
+        reported = np.full(1 << GRAM_BITS, -1, dtype=np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
                 codes, _ = _codes(part.column("text"))
-                gram, context = _shared(codes)
-                run = _slot(_run(codes, 5), GRAM_BITS)
-                lower[run] = (gram.astype(np.int64) << SHARED_BITS | context) + 1
-        runs = np.flatnonzero(lower)
-        yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(lower[runs] - 1)], ["run", "lower"])
-
-    runs = documents.select("text").mapInArrow(distinct_runs, "run long, lower long")
-    # A slot stands for one run, whatever number of tasks has met it.
-    counted = runs.groupBy("run").agg(F.min("lower").alias("lower")).groupBy("lower").count().toArrow()
-    lower = counted["lower"].to_numpy()
-    n = counted["count"].to_numpy().astype(np.float64)
-    size = 1 << SHARED_BITS
-    return (
-        np.bincount(lower >> SHARED_BITS, weights=n, minlength=size),
-        np.bincount(lower & (size - 1), weights=n, minlength=size),
-    )
+                run, slot = _exact(codes, 5), _slot(_run(codes, 5), GRAM_BITS)
+                new = np.flatnonzero(reported[slot] != run)
+                run, first = np.unique(run[new], return_index=True)
+                reported[slot[new[first]]] = run
+                yield pa.RecordBatch.from_arrays([pa.array(run)], ["run"])
 
+    runs = documents.select("text").mapInArrow(new_runs, "run long").distinct()
+    lower = F.col("run").bitwiseAND(F.lit((1 << 4 * _CODE_BITS) - 1))
+    counted = runs.groupBy(lower.alias("lower")).agg(F.count("*").alias("n_lower"))
+    context = Window.partitionBy(F.shiftright("lower", _CODE_BITS))
+    return counted.withColumn("n_context", F.sum("n_lower").over(context))
 
-def class_counts(sample: DataFrame) -> dict[str, np.ndarray]:
-    """Counts by n-gram slot and class over labelled texts, with each slot's contexts."""
+
+def class_counts(sample: DataFrame, shared: DataFrame) -> dict[str, np.ndarray]:
+    """Counts by n-gram slot and class over labelled texts, with each slot's context.
+
+    Each slot also gets the ``shared`` continuation counts of its lower-order n-gram.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 1 << GRAM_BITS), dtype=np.int64)
@@ -141,9 +150,8 @@ def class_counts(sample: DataFrame) -> dict[str, np.ndarray]:
             for part in slices(batch, "text"):
                 codes, offsets = _codes(part.column("text"))
                 gram, context = _grams(codes)
-                lower, lower_context = _shared(codes)
                 keys[0, gram] = context
-                keys[1, gram] = lower.astype(np.int64) << SHARED_BITS | lower_context
+                keys[1, gram] = _exact(codes, 4)
                 toxic = np.repeat(part.column("label").to_numpy(zero_copy_only=False), np.diff(offsets)) == 1
                 for y in (0, 1):
                     slot, n = np.unique(gram[toxic == y], return_counts=True)
@@ -158,15 +166,13 @@ def class_counts(sample: DataFrame) -> dict[str, np.ndarray]:
     table = counted.groupBy("gram").agg(
         F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"),
         F.min("context").alias("context"), F.min("lower").alias("lower"),
-    ).toArrow()
+    ).join(shared, "lower", "left").fillna(0).toArrow()
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def likelihood_ratios(counts: dict[str, np.ndarray], shared: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def likelihood_ratios(counts: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Toxic over ordinary log probability for each seen n-gram, and for unseen ones by context."""
-    lower = (shared[0][counts["lower"] >> SHARED_BITS] + 0.5) / (
-        shared[1][counts["lower"] & ((1 << SHARED_BITS) - 1)] + 128
-    )
+    lower = (counts["n_lower"] + 0.5) / (counts["n_context"] + 128)
     context, size = counts["context"], 1 << CONTEXT_BITS
     seen, unseen = np.zeros(len(context)), np.zeros(size)
     for name, sign in (("toxic", 1), ("ordinary", -1)):
@@ -192,7 +198,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     """
     sample = labelled_sample(documents, labels, label, max_rows)
     to_calibrate = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(5)) == 0
-    tables = likelihood_ratios(class_counts(sample.where(~to_calibrate)), continuation_counts(documents))
+    tables = likelihood_ratios(class_counts(sample.where(~to_calibrate), continuation_counts(documents)))
     model = ToxicityModel(*tables, np.zeros(4))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

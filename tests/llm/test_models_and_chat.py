@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from hashlib import sha256
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brume.llm.chat import MarkedTurns, format_conversations, locate_turns, summarise_formatted
 from brume.llm.quality import FactorisationMachine, fit_quality, score_quality
-from brume.llm.toxicity import fit_toxicity, score_toxicity
+from brume.llm.toxicity import continuation_counts, fit_toxicity, score_toxicity
 
 
 def labelled(spark, made_text, bad):
@@ -29,6 +30,18 @@ def test_toxicity_held_out(spark, make_text):
     assert np.mean([a == b for a, b in held_out]) > 0.95
 
 
+def test_every_run_of_bytes_is_counted(spark):
+    # Made-up random letters, with far more distinct runs than natural text of this length.
+    letters = np.random.default_rng(5).integers(ord("a"), ord("z") + 1, (8, 25_000), dtype=np.uint8)
+    texts = [row.tobytes().decode() for row in letters]
+    runs = {padded[i : i + 5] for padded in (f"{'_' * 5}{t}{'_' * 5}" for t in texts) for i in range(1, len(padded) - 4)}
+    neighbours, contexts = Counter(r[1:] for r in runs), Counter(r[1:4] for r in runs)
+    counted = continuation_counts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)).toPandas()
+    assert counted["n_lower"].sum() == len(runs) > 190_000
+    assert sorted(counted["n_lower"]) == sorted(neighbours.values())
+    assert sorted(counted["n_context"]) == sorted(contexts[n[:3]] for n in neighbours)
+
+
 def test_quality_held_out(spark, make_text):
     table, labels = labelled(spark, make_text, lambda t, i: t.upper().replace(" ", "!! "))
     machine = fit_quality(table, labels, metadata=["n_chars"])
