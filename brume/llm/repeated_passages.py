@@ -14,7 +14,8 @@ Only anchors that two documents share can hold a match:
 2. Chunks send the hashes of their anchors to buckets, which answer with the shared ones.
 3. Chunks send the text around shared anchors to the same buckets. Of equal stretches in a
    chunk only the first document's goes out, so a passage that millions of documents
-   repeat arrives once from each chunk.
+   repeat arrives once from each chunk. Where an anchor has more surroundings than one bucket
+   should sort, its 50-byte strings go out one by one, to buckets chosen by the whole string.
 4. Buckets put the suffixes in order and answer with the matches; chunks cut them out.
 """
 
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brume.llm.scratch import stored
-from brume.llm.text_arrays import distinct, powers, scramble, slices, utf8
+from brume.llm.text_arrays import powers, scramble, slices, utf8
 
 MATCH = 50
 """Bytes that a repeated string has at least."""
@@ -145,6 +146,12 @@ def _expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
+def _joined(places: np.ndarray) -> np.ndarray:
+    """Ascending places as runs of (first, number)."""
+    heads = np.flatnonzero(np.diff(places, prepend=-2) != 1)
+    return np.column_stack([places[heads], np.diff(np.append(heads, len(places)))])
+
+
 class _Chunk:
     """The texts of one chunk row, and which document each byte position belongs to."""
 
@@ -156,6 +163,14 @@ class _Chunk:
     def document(self, places: np.ndarray) -> np.ndarray:
         return self.ids[np.searchsorted(self.bounds, places, side="right") - 1]
 
+    def copies(self, places: np.ndarray) -> np.ndarray:
+        """Runs of (first start, number) of all strings that equal one of those at ``places``."""
+        starts = np.arange(max(len(self.raw) - MATCH + 1, 0))
+        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))
+        starts = starts[starts + MATCH <= ends[: len(starts)]]
+        hashes = span_hashes(self.raw, np.append(starts, places), np.full(len(starts) + len(places), MATCH))
+        return _joined(starts[np.isin(hashes[: len(starts)], hashes[len(starts) :])])
+
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
@@ -176,44 +191,76 @@ def _place(hashes: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(32)).astype(np.int64) % buckets, hashes.astype(np.uint32)
 
 
+def _least_ids(texts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each text, given by its hash, the smallest id that comes with an equal one."""
+    order = np.lexsort((ids, texts))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = texts[order][1:] != texts[order][:-1]
+    least = np.empty(len(order), dtype=np.int64)
+    least[order] = ids[order][new][np.cumsum(new) - 1]
+    return least
+
+
 def _shared_anchors(chunks: DataFrame, buckets: int) -> DataFrame:
-    """For each chunk the anchors that more than one document of the corpus has."""
+    """For each chunk the anchors that more than one document of the corpus has.
+
+    ``crowded`` tells for each of them whether the text around it exceeds ``SORTED_BYTES``.
+    """
+    most = SORTED_BYTES // (WINDOW + MATCH - 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             chunk = _Chunk(row)
-            starts, _, hashes = anchor_runs(chunk.raw, chunk.bounds)
+            starts, counts, hashes = anchor_runs(chunk.raw, chunk.bounds)
             if not len(starts):
                 continue
             ids = chunk.document(starts)
+            sent = hashes[ids == _least_ids(span_hashes(chunk.raw, starts, counts + MATCH - 1), ids)]
             order = np.lexsort((ids, hashes))
             hashes, ids = hashes[order], ids[order]
             new = np.ones(len(hashes), dtype=bool)
             new[1:] = (hashes[1:] != hashes[:-1]) | (ids[1:] != ids[:-1])
             hashes, n = np.unique(hashes[new], return_counts=True)
+            sent = np.sort(sent)
+            sent = np.searchsorted(sent, hashes, side="right") - np.searchsorted(sent, hashes)
+            ends = np.cumsum(np.minimum(n, 2))
             hashes = np.repeat(hashes, np.minimum(n, 2))  # twice: two documents here have it
+            stretches = np.zeros(len(hashes), dtype=np.uint32)
+            stretches[ends - 1] = sent
             bucket, short = _place(hashes, buckets)
             parts = list(_split(bucket, buckets))
             yield pa.RecordBatch.from_pydict({
                 "bucket": [b for b, _ in parts], "chunk": [row["chunk"]] * len(parts),
                 "anchors": [short[at].tobytes() for _, at in parts],
+                "stretches": [stretches[at].tobytes() for _, at in parts],
             })
 
     def answer(table: pa.Table) -> pa.Table:
         lists = [np.frombuffer(a, dtype=np.uint32) for a in table["anchors"].to_pylist()]
         values = np.concatenate(lists)
         order = np.argsort(values, kind="stable")
-        same = values[order][1:] == values[order][:-1]
-        shared = np.empty(len(values), dtype=bool)
-        shared[order] = np.append(same, False) | np.append(False, same)
+        heads = np.flatnonzero(np.append(True, values[order][1:] != values[order][:-1]))
+        sizes = np.diff(np.append(heads, len(values)))
+        stretches = np.frombuffer(b"".join(table["stretches"].to_pylist()), dtype=np.uint32)
+        total = np.add.reduceat(stretches[order], heads, dtype=np.int64)
+        shared, crowded = np.empty(len(values), dtype=bool), np.empty(len(values), dtype=bool)
+        shared[order], crowded[order] = np.repeat(sizes > 1, sizes), np.repeat(total > most, sizes)
         ends = np.cumsum([len(a) for a in lists])
-        found = [distinct(a[shared[e - len(a) : e]]) for a, e in zip(lists, ends)]
-        table = table.set_column(2, "anchors", pa.array([f.tobytes() for f in found], pa.binary()))
+        found, flags = [], []
+        for a, e in zip(lists, ends):
+            some = shared[e - len(a) : e]
+            anchors, first = np.unique(a[some], return_index=True)
+            found.append(anchors.tobytes())
+            flags.append(crowded[e - len(a) : e][some][first].tobytes())
+        table = pa.table([table["bucket"], table["chunk"], pa.array(found, pa.binary()), pa.array(flags, pa.binary())], answers)
         return table.filter(pa.array([len(f) > 0 for f in found]))
 
-    schema = "bucket long, chunk long, anchors binary"
-    found = chunks.select("chunk", "doc_ids", "bounds", "texts").mapInArrow(ask, schema).groupBy("bucket").applyInArrow(answer, schema)
-    return found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "anchors")).alias("shared"))
+    answers = ["bucket", "chunk", "anchors", "crowded"]
+    asked = chunks.select("chunk", "doc_ids", "bounds", "texts").mapInArrow(
+        ask, "bucket long, chunk long, anchors binary, stretches binary"
+    )
+    found = asked.groupBy("bucket").applyInArrow(answer, "bucket long, chunk long, anchors binary, crowded binary")
+    return found.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "anchors", "crowded")).alias("shared"))
 
 
 _RECORD = np.dtype([("anchor", "u4"), ("length", "u4"), ("doc_id", "i8"), ("start", "i8")])
@@ -222,7 +269,9 @@ _RECORD = np.dtype([("anchor", "u4"), ("length", "u4"), ("doc_id", "i8"), ("star
 def _stretches(chunks: DataFrame, buckets: int) -> DataFrame:
     """Text around shared anchors for each bucket, packed, or matches found within the chunk.
 
-    Such matches only pass through their bucket: ``texts`` is null for them.
+    Such matches only pass through their bucket: ``texts`` is null for them. Around crowded
+    anchors every string is a stretch of its own and leaves the chunk once. Its start is
+    inverted (negative) where the same document has it again.
     """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,26 +283,38 @@ def _stretches(chunks: DataFrame, buckets: int) -> DataFrame:
             known = np.concatenate([
                 np.frombuffer(s["anchors"], np.uint32) | np.uint64(s["bucket"] << 32) for s in row["shared"]
             ])
-            at = np.flatnonzero(np.isin(code, known))
-            ids, lengths = chunk.document(starts[at]), counts[at] + MATCH - 1
-            texts = span_hashes(chunk.raw, starts[at], lengths)
+            crowded = known[np.frombuffer(b"".join(s["crowded"] for s in row["shared"]), dtype=bool)]
+            single = np.isin(code, crowded)
+            at = np.flatnonzero(np.isin(code, known) & ~single)
+            begins, sizes, bucket, short = starts[at], counts[at], bucket[at], short[at]
+            ids, lengths = chunk.document(begins), sizes + MATCH - 1
             # Of equal stretches the lowest document's stand for all; the others are matched.
-            order = np.lexsort((ids, texts))
-            new = np.ones(len(order), dtype=bool)
-            new[1:] = texts[order][1:] != texts[order][:-1]
-            least = np.empty(len(order), dtype=np.int64)
-            least[order] = ids[order][new][np.cumsum(new) - 1]
-            kept, gone = np.flatnonzero(ids == least), np.flatnonzero(ids > least)
-            out = []
-            if len(gone):
-                runs = np.column_stack([starts[at[gone]], counts[at[gone]]])
+            least = _least_ids(span_hashes(chunk.raw, begins, lengths), ids)
+            kept, gone = ids == least, ids > least
+            runs = [np.column_stack([begins[gone], sizes[gone]])]
+            records = np.empty(kept.sum(), dtype=_RECORD)
+            for name, column in zip(_RECORD.names, (short, lengths, ids, begins)):
+                records[name] = column[kept]
+            begins, bucket = begins[kept], bucket[kept]
+            if single.any():
+                places = _expand(starts[single], counts[single])
+                ids, texts = chunk.document(places), span_hashes(chunk.raw, places, np.full(len(places), MATCH))
+                gone = ids > _least_ids(texts, ids)
+                runs.append(_joined(places[gone]))
+                places, ids = places[~gone], ids[~gone]
+                texts, first, n = np.unique(texts[~gone], return_index=True, return_counts=True)
+                more = np.empty(len(first), dtype=_RECORD)
+                places = places[first]
+                to, short = _place(texts, buckets)
+                for name, column in zip(_RECORD.names, (short, MATCH, ids[first], np.where(n > 1, ~places, places))):
+                    more[name] = column
+                records, begins, bucket = np.append(records, more), np.append(begins, places), np.append(bucket, to)
+            out, runs = [], np.concatenate(runs)
+            if len(runs):
                 out.append((row["chunk"] % buckets, runs.tobytes(), None))
-            records = np.empty(len(at), dtype=_RECORD)
-            for name, column in zip(_RECORD.names, (short[at], lengths, ids, starts[at])):
-                records[name] = column
-            for b, some in _split(bucket[at[kept]], buckets):
-                some = kept[some]
-                out.append((b, packer.compress(records[some]), packer.compress(chunk.raw[_expand(starts[at[some]], lengths[some])])))
+            for b, some in _split(bucket, buckets):
+                texts = chunk.raw[_expand(begins[some], records["length"][some].astype(np.int64))]
+                out.append((b, packer.compress(records[some]), packer.compress(texts)))
             columns = [*zip(*out), [row["chunk"]] * len(out)]
             types = (pa.int64(), pa.binary(), pa.binary(), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -383,10 +444,13 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
                 row = one.select(["doc_ids", "bounds", "texts", "runs"]).to_pylist()[0]
                 chunk = _Chunk(row)
                 depth = np.zeros(len(chunk.raw) + 1, dtype=np.int64)
-                for runs in row["runs"] or []:
-                    start, count = np.frombuffer(runs, dtype=np.int64).reshape(-1, 2).T
-                    np.add.at(depth, start, 1)
-                    np.add.at(depth, start + count + MATCH - 1, -1)
+                runs = np.frombuffer(b"".join(row["runs"] or []), dtype=np.int64).reshape(-1, 2)
+                again = runs[:, 0] < 0
+                if again.any():
+                    runs = np.concatenate([runs[~again], chunk.copies(~runs[again, 0])])
+                start, count = runs.T
+                np.add.at(depth, start, 1)
+                np.add.at(depth, start + count + MATCH - 1, -1)
                 gone = np.cumsum(depth)[:-1] > 0
                 first = gone.copy()
                 first[1:] &= ~gone[:-1]

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 
 from brume.llm import repeated_passages
 from brume.llm.decontamination import find_contamination
@@ -78,7 +79,7 @@ def test_mixture_follows_targets():
         assert np.abs(sent - shares * window * done).max() <= 2048
 
 
-def test_repeated_passages_equal_brute_force(documents, texts):
+def expected_cuts(texts):
     seen, expected = set(), {}
     for doc_id, text in sorted(((i, t) for i, t in texts if i is not None)):
         raw, gone = (text or "").encode(), bytearray(len((text or "").encode()))
@@ -90,13 +91,37 @@ def test_repeated_passages_equal_brute_force(documents, texts):
         kept = bytes(c for c, g in zip(raw, gone) if not g)
         runs = len(re.findall(b"\1+", bytes(gone)))
         expected[doc_id] = (len(raw), sum(gone), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore"))
+    return expected
+
+
+def found_cuts(rows):
+    return {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, r.kept_text) for r in rows if r.doc_id is not None}
+
+
+def test_repeated_passages_equal_brute_force(documents, texts):
+    expected = expected_cuts(texts)
     rows = remove_repeated_passages(documents).collect()
     assert len(rows) == len(texts)
-    found = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, r.kept_text) for r in rows if r.doc_id is not None}
-    assert found == expected
+    assert found_cuts(rows) == expected
     assert expected[5][1] == expected[5][0] and 0 < expected[18][1] < expected[18][0]
 
 
+def test_text_around_a_common_line_is_spread(spark, make_text, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SORTED_BYTES", 800)
+    # Made-up documents: one line in all of them, in places twice, and rules of dashes.
+    line = make_text(1, 12)
+    texts = [(i, f"{make_text(100 + i, 9)} {line} {'-' * (i % 4 * 60)} {make_text(500 + i, 9)}{line * (i % 5 == 0)}") for i in range(200)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(4).localCheckpoint()
+    chunks = repeated_passages._chunks(documents)
+    shared = chunks.join(repeated_passages._shared_anchors(chunks, 16), "chunk")
+    sizes = Counter()
+    for row in repeated_passages._stretches(shared, 16).where("texts IS NOT NULL").collect():
+        records = np.frombuffer(zstandard.ZstdDecompressor().decompress(row.records), repeated_passages._RECORD)
+        sizes.update((row.bucket, anchor) for anchor in records["anchor"].tolist())
+    assert max(sizes.values()) <= 10
+    assert found_cuts(remove_repeated_passages(documents).collect()) == expected_cuts(texts)
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
 def test_near_duplicates_equal_brute_force(documents, texts, size, percent):
     sets = {}
