@@ -10,7 +10,7 @@ decide on every candidate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume.llm.scratch import small
@@ -40,14 +40,17 @@ def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80
 
     A document contains an item if it has ``percent`` hundredths of the item's distinct
     shingles or more. Returns doc_id, item_id, n_shingles (of the item), n_shared and
-    containment. Items with equal shingles are searched once, under their smallest item_id.
+    containment. Items with equal shingles are searched once and all returned.
     Items without words match nothing, and rows without doc_id or item_id are left out.
     Rows that repeat a doc_id count as one document.
     """
     shared_dir(documents.sparkSession)  # small tables are checkpointed there
     sets = word_shingles(items.where("item_id IS NOT NULL"), "item_id")
     sets = sets.withColumn("shingles", F.array_sort(F.array_distinct("shingles"))).where("size(shingles) > 0")
-    sets = sets.groupBy("shingles").agg(F.min("item_id").alias("item_id")).withColumn("n_shingles", F.size("shingles"))
+    first = F.min("item_id").over(Window.partitionBy("shingles"))
+    sets = sets.withColumn("first", first).distinct().checkpoint()
+    members = sets.select(F.col("first").alias("item_id"), F.col("item_id").alias("member"))
+    sets = sets.where("item_id = first").select("item_id", "shingles", F.size("shingles").alias("n_shingles"))
     needed = F.ceil(F.col("n_shingles") * percent / 100).cast("int")
     sketches = sets.select("item_id", F.explode(F.slice("shingles", F.lit(1), F.col("n_shingles") - needed + 1)).alias("shingle"))
     sketches, sets = sketches.checkpoint(), sets.select("item_id", "n_shingles", F.explode("shingles").alias("shingle")).checkpoint()
@@ -62,6 +65,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80
     full = word_shingles(suspects, "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
     shared = full.join(small(sets), "shingle").join(small(candidates), ["doc_id", "item_id"], "left_semi")
     counted = shared.distinct().groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_shared"))
-    return counted.where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).withColumn(
-        "containment", F.col("n_shared") / F.col("n_shingles")
+    found = counted.where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).join(small(members), "item_id")
+    return found.select(
+        "doc_id", F.col("member").alias("item_id"), "n_shingles", "n_shared", (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     )

@@ -146,7 +146,7 @@ def test_contamination_finds_short_items_in_long_texts(spark, documents, texts):
     items = [(1, " ".join(long[3000:3025])), (2, " ".join(long[10:30]).upper() + "!"), (3, "not in any document at all"), (4, ""), (5, None),
              (6, "one two"), (7, " ".join(long[3000:3025])), (8, " ".join([*long[50:80], *(f"new{k}" for k in range(40))]))]
     found = find_contamination(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == {(15, 1), (15, 2), (12, 6), (13, 6)}
+    assert {(r.doc_id, r.item_id) for r in found} == {(15, 1), (15, 7), (15, 2), (12, 6), (13, 6)}
     assert all(r.containment == r.n_shared / r.n_shingles >= 0.8 for r in found)
 
 
