@@ -22,6 +22,8 @@ PRIME = np.uint64((1 << 31) - 1)
 BASES = (1_000_003, 998_244_353)
 SPAN = 24
 """Characters in the spans that a fingerprint samples."""
+NEAR = 4
+"""Places on each side among which one inside a long run without blanks is chosen."""
 BINS = 64
 _powers: dict[int, np.ndarray] = {}
 
@@ -65,11 +67,33 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int, limit: in
     return low
 
 
+def _inner_starts(hashes: PrefixHashes, bounds: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Places of spans inside long runs without blanks, chosen by the characters around them.
+
+    Of neighbouring places the one is chosen whose next ``NEAR`` characters hash lowest, so
+    even a text that repeats a few characters has such places throughout.
+    """
+    n = len(hashes.codes)
+    places = np.arange(n)
+    far = places - np.maximum.accumulate(np.where(begins[:n], places, 0)) >= SPAN
+    places = np.flatnonzero(far & (hashes.codes > 0x20))
+    places = places[places + SPAN <= bounds[np.searchsorted(bounds, places, side="right")]] if len(places) else places
+    if not len(places):
+        return places
+    values = np.full(n + 2 * NEAR, np.iinfo(np.uint64).max)
+    values[places + NEAR] = scramble(hashes.spans(places, places + NEAR))
+    least = values[places]
+    for step in range(1, 2 * NEAR + 1):
+        np.minimum(least, values[places + step], out=least)
+    return places[values[places + NEAR] == least]
+
+
 def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray, PrefixHashes]:
     """Whole-text hashes, and ``BINS`` 16-bit samples (0: none) of each text's spans.
 
-    Spans begin at words, so an insertion moves them without changing the others. Each
-    falls into one bin by its hash, and a bin keeps its least span.
+    Spans begin at words, and in long runs without blanks at places chosen by content, so an
+    insertion moves them without changing the others. Each falls into one bin by its hash,
+    and a bin keeps its least span.
     """
     hashes = PrefixHashes("".join(texts))
     bounds = np.append(0, np.cumsum([len(t) for t in texts]))
@@ -78,6 +102,7 @@ def sketch(texts: list[str]) -> tuple[np.ndarray, np.ndarray, PrefixHashes]:
     begins[1:-1] = (hashes.codes[:-1] <= 0x20) & (hashes.codes[1:] > 0x20) if len(hashes.codes) else False
     filled = bounds[:-1][bounds[:-1] < bounds[1:]]
     begins[filled] = True
+    begins[_inner_starts(hashes, bounds, begins)] = True
     starts = np.flatnonzero(begins)
     owner = np.searchsorted(bounds, starts, side="right") - 1
     # Shorter spans at a text's end would repeat its last full one in part; only a text's first may be short.

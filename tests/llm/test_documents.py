@@ -14,7 +14,7 @@ import zstandard
 
 from brume.llm import repeated_passages
 from brume.llm.decontamination import find_contamination
-from brume.llm.fingerprints import PrefixHashes, common_extension, fingerprint_documents
+from brume.llm.fingerprints import PrefixHashes, common_extension, fingerprint_documents, likeness, sketch
 from brume.llm.near_duplicates import near_duplicate_groups
 from brume.llm.packing import Mixture, pack_documents
 from brume.llm.repeated_passages import MATCH, remove_repeated_passages
@@ -178,6 +178,22 @@ def test_fingerprints(documents, texts):
     assert rows[15].near_edited > 0.3 > rows[15].near_next and rows[13].near_next == 1.0
 
 
+def test_fingerprints_cover_texts_without_blanks():
+    # Made-up runs of Chinese characters.
+    one, other = ("".join(map(chr, np.random.default_rng(seed).integers(0x4E00, 0x9FA5, 3000))) for seed in (1, 2))
+    opening = other[:30]
+    texts = [one, one[:2000] + other[:1000], opening + one, opening + other, one[:1500] + "\u4e00" + one[1500:], "ab" * 900, "ab" * 600 + "cd" * 300]
+    _, samples, _ = sketch(texts)
+
+    def near(a, b):
+        return likeness(samples[[a]], samples[[b]])[0]
+
+    assert 0.3 < near(0, 1) < 0.8
+    assert near(2, 3) < 0.2 and near(0, 2) > 0.8 and near(0, 4) > 0.8
+    assert near(5, 6) < 1
+    assert (sketch([other, one])[1][1] == samples[0]).all()
+
+
 def test_common_extension_by_binary_search():
     a, b = PrefixHashes("xxabcdefg"), PrefixHashes("abcdeZ")
     assert common_extension(a, 2, b, 0, 6) == 5
