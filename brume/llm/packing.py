@@ -7,6 +7,9 @@ deficit, carries on to the next window. A queue that runs dry leaves its share t
 How much a queue has sent by the end of a window depends on the queues' sizes and shares
 only. So any task can tell where a stretch of any queue goes, and deficits carry on from
 window to window and from partition to partition without the tasks waiting for each other.
+
+Where there are too many sources for that, the smaller ones share a queue, in which each of
+them is spread evenly from the first id to the last.
 """
 
 from __future__ import annotations
@@ -27,7 +30,9 @@ from brume.llm.token_ids import encoder
 BURST = 2048
 """Ids that a queue sends at once."""
 MAX_QUEUES = 1000
-"""Sources with a queue of their own; the smaller ones share one more."""
+"""Largest sources, which have a queue of their own like those with a target; the rest share one more."""
+ORDERED = 4 << 20
+"""Ids of the shared queue that are put in order at a time."""
 
 
 class Mixture:
@@ -79,6 +84,34 @@ def sequence_bounds(total: int, length: int) -> tuple[int, np.ndarray]:
     return full, full * length + np.cumsum(np.array(sizes, dtype=np.int64))
 
 
+def _interleave(rows: DataFrame, total: int, width: int) -> DataFrame:
+    """Bursts of documents with their places (``first``) in a queue that many sources share.
+
+    A burst stands where its source has sent the same part of its ids as the whole queue. A
+    shift by source within the burst keeps sources of a single one from meeting in one place.
+    """
+    # Cut before they are exploded, so that a long document's ids are not copied for every burst.
+    bursts = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(BURST).cast("long")),
+        lambda at: F.struct(at.alias("begin"), F.substring("ids", (at * width + 1).cast("int"), F.lit(BURST * width)).alias("ids")),
+    )
+    rows = rows.withColumn("burst", F.explode(bursts)).drop("ids").select("*", "burst.*").drop("burst")
+    rows = rows.withColumn("size", F.least(F.lit(BURST), F.col("n") - F.col("begin")))
+    shift = F.pmod(F.xxhash64("source"), F.lit(1 << 20)) / (1 << 20)
+    rows = rows.withColumn("part", (F.col("first") + F.col("begin") + shift * F.col("size")) / F.col("total"))
+    ranges = -(-total // ORDERED)
+    rows = rows.withColumn("range", F.least(F.floor(F.col("part") * ranges), F.lit(ranges - 1)))
+    held = rows.groupBy("range").agg(F.sum("size").alias("held"))
+    earlier = F.sum("held").over(Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    held = held.select("range", F.coalesce(earlier, F.lit(0)).alias("earlier"))
+    inside = Window.partitionBy("range").orderBy("part", "source", "first", "begin").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
+    return rows.join(F.broadcast(held), "range").select(
+        "doc_id", "source", "queue", (F.col("earlier") + F.col("inside")).alias("first"), "begin", F.col("size").alias("n"),
+        F.col("n").alias("doc_tokens"), "ids",
+    )
+
+
 def pack_documents(
     documents: DataFrame, tokenizer_file: str, length: int = 1024, window: int = 256 * 1024,
     targets: Mapping[str, float] | None = None,
@@ -119,12 +152,16 @@ def pack_documents(
     )
     encoded = stored(rows.mapInArrow(encode, "task long, doc_id long, source string, at long, n long, ids binary"), "tokens")
     sizes = encoded.groupBy("source", "task").agg(F.sum("n").alias("n"))
-    largest = sizes.groupBy("source").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "source").limit(MAX_QUEUES).toArrow()
-    names = {source: i for i, source in enumerate(largest["source"].to_pylist())}
+    sources = sizes.groupBy("source").agg(F.sum("n").alias("n"))
+    own = sources.orderBy(F.desc("n"), "source").limit(MAX_QUEUES).toArrow()["source"].to_pylist()
+    if targets:
+        own += sources.where(F.col("source").isin([*targets])).orderBy("source").toArrow()["source"].to_pylist()
+    names = {source: i for i, source in enumerate(dict.fromkeys(own))}
     queues = encoded.sparkSession.createDataFrame([*names.items()], "source string, queue int")
     sizes = sizes.join(F.broadcast(queues), "source", "left").fillna(len(names), ["queue"])
-    before = Window.partitionBy("queue").orderBy("task", "source").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("source").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    sizes = sizes.withColumn("total", F.sum("n").over(Window.partitionBy("source")))
 
     found = dict(sizes.groupBy("queue").agg(F.sum("n")).collect())
     totals = np.array([found.get(q, 0) for q in range(len(names) + (len(names) in found))], dtype=np.int64)
@@ -145,7 +182,7 @@ def pack_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             queue, n = batch.column("queue").to_numpy(), batch.column("n").to_numpy()
-            first = batch.column("at").to_numpy() + batch.column("before").to_numpy()
+            first, begin = batch.column("first").to_numpy(), batch.column("begin").to_numpy()
             # One stretch for each burst that a document has part of ...
             bursts = (first + n - 1) // BURST - first // BURST + 1
             doc = np.repeat(np.arange(len(n)), bursts)
@@ -169,13 +206,19 @@ def pack_documents(
             cuts = [ids[d][a : a + k].tobytes() for d, a, k in zip(doc.tolist(), start.tolist(), (right - left).tolist())]
             at = pa.array(doc)
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(at), batch.column("source").take(at), pa.array(start), pa.array(right - left),
-                pa.array([zlib.crc32(c) for c in cuts], pa.int64()), pa.array(n[doc]), pa.array(number),
+                batch.column("doc_id").take(at), batch.column("source").take(at), pa.array(start + begin[doc]), pa.array(right - left),
+                pa.array([zlib.crc32(c) for c in cuts], pa.int64()), batch.column("doc_tokens").take(at), pa.array(number),
                 pa.array(left - begins), pa.array(cuts, pa.binary()),
             ], ["doc_id", "source", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"])
 
-    placed = encoded.join(sizes.select("source", "task", "queue", "before"), ["source", "task"])
-    return placed.select("doc_id", "source", "queue", "at", "before", "n", "ids").mapInArrow(
+    placed = encoded.join(sizes.select("source", "task", "queue", "before", "total"), ["source", "task"])
+    placed = placed.withColumn("first", F.col("at") + F.col("before"))
+    rows = placed.where(F.col("queue") < len(names)).select(
+        "doc_id", "source", "queue", "first", F.lit(0).cast("long").alias("begin"), "n", F.col("n").alias("doc_tokens"), "ids"
+    )
+    if len(names) in found:
+        rows = rows.unionByName(_interleave(placed.where(F.col("queue") == len(names)), found[len(names)], width))
+    return rows.mapInArrow(
         cut, "doc_id long, source string, start long, length long, ids_crc32 long, doc_tokens long, "
         "sequence_id long, offset long, ids binary"
     )

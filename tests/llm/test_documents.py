@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from brume.llm import repeated_passages
+from brume.llm import packing, repeated_passages
 from brume.llm.decontamination import find_contamination
 from brume.llm.fingerprints import PrefixHashes, common_extension, fingerprint_documents, likeness, sketch
 from brume.llm.near_duplicates import near_duplicate_groups
@@ -71,6 +71,29 @@ def test_packing_keeps_every_id_once(documents, texts, tokenizer_file, targets):
         assert total <= 256 and total & (total - 1) == 0
 
 
+@pytest.mark.parametrize("targets", [None, {"s3": 0.5, "big": 0.25}])
+def test_small_sources_keep_their_part(spark, make_text, tokenizer_file, monkeypatch, targets):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+    monkeypatch.setattr(packing, "ORDERED", 10_000)
+    texts = [(i, make_text(i, 60), f"s{i // 40}" if i < 400 else "big") for i in range(900)] + [(900, make_text(900, 3000), "s5")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string, source string").coalesce(2)
+    rows = pack_documents(documents, tokenizer_file, length=256, window=4096, targets=targets).collect()
+    pieces, places = defaultdict(dict), defaultdict(list)
+    for r in rows:
+        pieces[r.doc_id][r.start] = np.frombuffer(r.ids, "<u4").tolist()
+        places[r.source].append((r.sequence_id * 256 + r.offset, r.length))
+    for doc_id, text, _ in texts:
+        assert [i for _, ids in sorted(pieces[doc_id].items()) for i in ids] == expected_ids(tokenizer_file, text)
+        assert {r.doc_tokens for r in rows if r.doc_id == doc_id} == {sum(map(len, pieces[doc_id].values()))}
+    total = sum(r.length for r in rows)
+    if targets:
+        sent = sum(n for _, n in places["s3"])
+        assert max(place for place, _ in places["s3"]) < 2 * sent + 2 * 4096
+    else:
+        for found in places.values():
+            assert 0.3 < sum(n for place, n in found if place < total / 2) / sum(n for _, n in found) < 0.7
+
+
 def test_mixture_follows_targets():
     totals, shares, window = np.array([900_000, 600_000, 500_000]), np.array([0.5, 0.3, 0.2]), 65_536
     mixture = Mixture(totals, shares, window)
