@@ -10,7 +10,7 @@ decide on every candidate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume.llm.scratch import small
@@ -19,20 +19,27 @@ from brume.session import shared_dir
 SHINGLE = 5
 
 
-def word_shingles(rows: DataFrame, key: str) -> DataFrame:
-    """``key`` and the distinct hashed shingles of ``text``, which are runs of five words.
+def word_shingles(rows: DataFrame, key: str, sizes: list[int] | None = None) -> DataFrame:
+    """``key`` and the hashed shingles of ``text``, which are runs of as many words as ``sizes`` says.
 
-    Words are runs of letters and digits in lower case. A text with fewer words has one
-    shingle, its whole sequence; one without words, or null, has none.
+    Words are runs of letters and digits in lower case. Without ``sizes`` a text has runs of
+    five words, or if it has fewer, its whole sequence; one without words, or null, has none.
     """
     words = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
     rows = rows.select(key, F.array_remove(words, "").alias("words"))
-    runs = F.transform(
-        F.sequence(F.lit(0), F.size("words") - SHINGLE),
-        lambda i: F.xxhash64(*(F.get("words", i + j) for j in range(SHINGLE))),
-    )
-    short = F.when(F.size("words") > 0, F.array(F.xxhash64(F.concat_ws(" ", "words")))).otherwise(F.array().cast("array<bigint>"))
-    return rows.select(key, F.when(F.size("words") >= SHINGLE, runs).otherwise(short).alias("shingles"))
+    none = F.array().cast("array<bigint>")
+
+    def runs(size: int) -> Column:
+        hashes = F.transform(
+            F.sequence(F.lit(0), F.size("words") - size), lambda i: F.xxhash64(*(F.get("words", i + j) for j in range(size)))
+        )
+        return F.when(F.size("words") >= size, hashes).otherwise(none)
+
+    if sizes is None:
+        shingles = F.coalesce(*(F.when(F.size("words") >= size, runs(size)) for size in range(SHINGLE, 0, -1)), none)
+    else:
+        shingles = F.concat(none, *(runs(size) for size in sizes))
+    return rows.select(key, shingles.alias("shingles"), F.least(F.size("words"), F.lit(SHINGLE)).alias("words"))
 
 
 def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80) -> DataFrame:
@@ -41,6 +48,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80
     A document contains an item if it has ``percent`` hundredths of the item's distinct
     shingles or more. Returns doc_id, item_id, n_shingles (of the item), n_shared and
     containment. Items with equal shingles are searched once and all returned.
+    An item of fewer than five words is contained where its words follow each other.
     Items without words match nothing, and rows without doc_id or item_id are left out.
     Rows that repeat a doc_id count as one document.
     """
@@ -49,6 +57,7 @@ def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80
     sets = sets.withColumn("shingles", F.array_sort(F.array_distinct("shingles"))).where("size(shingles) > 0")
     first = F.min("item_id").over(Window.partitionBy("shingles"))
     sets = sets.withColumn("first", first).distinct().checkpoint()
+    sizes = sorted(row.words for row in sets.select("words").distinct().collect())
     members = sets.select(F.col("first").alias("item_id"), F.col("item_id").alias("member"))
     sets = sets.where("item_id = first").select("item_id", "shingles", F.size("shingles").alias("n_shingles"))
     needed = F.ceil(F.col("n_shingles") * percent / 100).cast("int")
@@ -58,11 +67,11 @@ def find_contamination(documents: DataFrame, items: DataFrame, percent: int = 80
     texts = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
     # explode() would let the optimizer test each array's size below the projection that
     # makes it, splitting every text again for every word; the joins drop the outer nulls.
-    shingles = word_shingles(texts, "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
+    shingles = word_shingles(texts, "doc_id", sizes).select("doc_id", F.explode_outer("shingles").alias("shingle"))
     candidates = shingles.join(small(sketches), "shingle").select("doc_id", "item_id").distinct().checkpoint()
 
     suspects = texts.join(small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
-    full = word_shingles(suspects, "doc_id").select("doc_id", F.explode_outer("shingles").alias("shingle"))
+    full = word_shingles(suspects, "doc_id", sizes).select("doc_id", F.explode_outer("shingles").alias("shingle"))
     shared = full.join(small(sets), "shingle").join(small(candidates), ["doc_id", "item_id"], "left_semi")
     counted = shared.distinct().groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_shared"))
     found = counted.where(F.col("n_shared") * 100 >= F.col("n_shingles") * percent).join(small(members), "item_id")

@@ -173,6 +173,14 @@ def test_contamination_finds_short_items_in_long_texts(spark, documents, texts):
     assert all(r.containment == r.n_shared / r.n_shingles >= 0.8 for r in found)
 
 
+def test_contamination_finds_items_of_few_words_inside_texts(spark):
+    texts = [(1, "It was Forty-two, he said, and left the room."), (2, "forty he said two"), (3, "forty two"), (4, "the capital of France is Paris")]
+    items = [(1, "forty two"), (2, "Paris"), (3, "capital of France is Paris"), (4, "is Paris the")]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    found = find_contamination(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (3, 1), (4, 2), (4, 3)}
+
+
 def test_shards_fit_their_limit(documents, texts, scratch):
     limit = 5000
     rows = shard_documents(documents, limit).collect()
