@@ -47,14 +47,16 @@ def write_token_files(documents: DataFrame, tokenizer_file: str, path: str, samp
     """Encode every text and write the files below ``path``.
 
     Each document's ids end with id 0; a null text has that id only. The dictionary is
-    trained on the openings of ``sample_rows`` documents. Rows without doc_id come first,
+    trained on stretches from anywhere in ``sample_rows`` documents. Rows without doc_id come first,
     and rows that repeat a doc_id stand side by side.
     """
     spark = documents.sparkSession
     width = 2 if encoder(tokenizer_file).tokenizer.get_vocab_size() <= 1 << 16 else 4
-    openings = documents.select("doc_id", F.substring("text", 1, 8192).alias("text"))
-    openings = openings.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_rows).toArrow()
-    ids, bounds = encoder(tokenizer_file).encode(openings["text"])
+    places = F.greatest(F.length("text") - 8192, F.lit(0)) + 1
+    start = F.pmod(F.xxhash64("doc_id", F.lit("stretch")), places).cast("int") + 1
+    stretches = documents.select("doc_id", F.substring("text", start, F.lit(8192)).alias("text"))
+    stretches = stretches.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample_rows).toArrow()
+    ids, bounds = encoder(tokenizer_file).encode(stretches["text"])
     dictionary = train_dictionary([ids[a:b].astype(f"<u{width}").tobytes() for a, b in zip(bounds[:-1], bounds[1:])])
     name = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(name, bytearray(dictionary))], "sha256 string, content binary").coalesce(1).write.parquet(

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from brume.llm import packing, repeated_passages
+from brume.llm import packing, repeated_passages, token_files
 from brume.llm.decontamination import find_contamination
 from brume.llm.fingerprints import PrefixHashes, common_extension, fingerprint_documents, likeness, sketch
 from brume.llm.near_duplicates import near_duplicate_groups
@@ -50,6 +50,15 @@ def test_token_files_round_trip(documents, texts, tokenizer_file, scratch):
     assert [(r.doc_id, r.start) for r in some] == [(r.doc_id, r.start) for r in rows if r.doc_id == 12]
 
 
+def test_dictionary_learns_from_whole_texts(spark, tokenizer_file, scratch, monkeypatch):
+    samples = []
+    monkeypatch.setattr(token_files, "train_dictionary", lambda found: samples.extend(found) or b"")
+    documents = spark.createDataFrame([(i, "start " * 2000 + "later " * 8000) for i in range(20)], "doc_id long, text string")
+    write_token_files(documents, tokenizer_file, f"{scratch}/files")
+    later = np.array(expected_ids(tokenizer_file, "x later")[-2], "<u2").tobytes()
+    assert len(samples) == 20 and sum(later in s for s in samples) > 10
+
+
 @pytest.mark.parametrize("targets", [None, {"s1": 0.7, "s2": 0.2}])
 def test_packing_keeps_every_id_once(documents, texts, tokenizer_file, targets):
     rows = pack_documents(documents, tokenizer_file, length=256, window=4096, targets=targets).collect()
