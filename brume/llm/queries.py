@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brume.llm.decontamination import find_contamination
+from brume.llm.fill_in_middle import fill_in_middle, restored_text
 from brume.llm.fingerprints import fingerprint_documents
+from brume.llm.language_id import fit_languages, identify_language
 from brume.llm.near_duplicates import near_duplicate_groups
 from brume.llm.packing import pack_documents
 from brume.llm.quality import fit_quality, score_quality
@@ -89,3 +91,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     write_shards(corpus_table(spark, data_dir, "documents"), path, SHARD_BYTES)
     schema = "doc_id long, n_bytes long, shard string"
     return spark.read.schema(schema).parquet(path).select("doc_id", "shard", "n_bytes")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents; a third of the ids is held out from learning."""
+    documents = corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    predicted = identify_language(documents, fit_languages(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange all documents for filling in their middle, and restore every one."""
+    arranged = fill_in_middle(corpus_table(spark, data_dir, "documents"))
+    return arranged.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored_text("output", "form"), 256).alias("restored_sha256"),
+    )
