@@ -30,3 +30,25 @@ BROADCAST_ROWS = 1_000_000
 def small(rows: DataFrame) -> DataFrame:
     """Copy a table to every task if its counted size allows it; otherwise leave the join to Spark."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+FILTER_BITS = 1 << 29
+"""Largest bitmap that is copied to every task: 64 MB."""
+
+
+def likely(rows: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """The rows whose ``column`` is among ``ids``, and a few others by chance.
+
+    Keeps most other rows out of the shuffle of a join that follows. Ids set bits in a bitmap of
+    bounded size by their hash, so one row in sixteen or fewer passes by chance, and more only
+    where there are over 30 million ids. Rows without an id may pass or not.
+    """
+    bits = min(1 << max(4 * ids.count(), 1 << 11).bit_length() + 2, FILTER_BITS)
+    place = F.pmod(F.xxhash64(column), F.lit(bits))
+    marks = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_marks")
+    )
+    marked = rows.withColumn("_part", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "_part")
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return marked.where(byte.bitwiseAND(F.pow(F.lit(2), at % 8).cast("int")) > 0).drop("_part", "_marks")

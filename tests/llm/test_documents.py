@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import zstandard
+from tokenizers import Tokenizer
 
 from brume.llm import packing, repeated_passages, token_files
 from brume.llm.decontamination import find_contamination
@@ -18,17 +19,23 @@ from brume.llm.fingerprints import PrefixHashes, common_extension, fingerprint_d
 from brume.llm.near_duplicates import near_duplicate_groups
 from brume.llm.packing import Mixture, pack_documents
 from brume.llm.repeated_passages import MATCH, remove_repeated_passages
+from brume.llm.scratch import likely
 from brume.llm.sharding import shard_documents, write_shards
 from brume.llm.token_files import read_token_files, write_token_files
 from brume.llm.token_ids import encoder
 
 
+FRESH: dict[str, Tokenizer] = {}
+
+
 def expected_ids(tokenizer_file, text):
-    return encoder(tokenizer_file).tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    if tokenizer_file not in FRESH:
+        FRESH[tokenizer_file] = Tokenizer.from_file(tokenizer_file)
+    return FRESH[tokenizer_file].encode(text or "", add_special_tokens=False).ids + [0]
 
 
 def test_encoder_equals_tokenizer(tokenizer_file):
-    odd = ["", None, " ", "a  b", " a", "a ", "a \n b", "a\u00a0 b", "a \u2003b", "it's 'll 12 3", "a\x0b b\x1c d", "\n\n  f():\n return\t1",
+    odd = ["<|endoftext|>", "end <|endoftext|> of<|endoftext|>\n<|endoftext", "|>", "", None, " ", "a  b", " a", "a ", "a \n b", "a\u00a0 b", "a \u2003b", "it's 'll 12 3", "a\x0b b\x1c d", "\n\n  f():\n return\t1",
            "<|endoftext|> x", "é!×! \u0301 y", "….. …!a", "a \x00 c", "\ufeff b", "A.\nB\n\nC"]
     ids, bounds = encoder(tokenizer_file).encode(pa.array(odd))
     for text, a, b in zip(odd, bounds, bounds[1:]):
@@ -143,7 +150,7 @@ def test_text_around_a_common_line_is_spread(spark, make_text, monkeypatch):
     # Made-up documents: one line in all of them, in places twice, and rules of dashes.
     line = make_text(1, 12)
     texts = [(i, f"{make_text(100 + i, 9)} {line} {'-' * (i % 4 * 60)} {make_text(500 + i, 9)}{line * (i % 5 == 0)}") for i in range(200)]
-    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(4).localCheckpoint()
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(4).checkpoint()
     chunks = repeated_passages._chunks(documents)
     shared = chunks.join(repeated_passages._shared_anchors(chunks, 16), "chunk")
     sizes = Counter()
@@ -204,6 +211,21 @@ def test_shards_fit_their_limit(documents, texts, scratch):
     assert documents.sparkSession.read.parquet(f"{scratch}/shards").count() == len(texts)
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    rows = [(i, "word " * 40, f"d{i}", i) for i in range(50)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, depth string, hash int")
+    found = shard_documents(table, 2000).collect()
+    assert {(r.doc_id, r.depth, r.hash) for r in found} == {(i, f"d{i}", i) for i in range(50)} and len({r.shard for r in found}) > 1
+
+
+def test_likely_rows_hold_all_that_are_asked_for(spark):
+    ids = spark.range(0, 3000, 3).withColumnRenamed("id", "doc_id")
+    rows = spark.range(-50_000, 50_000).withColumnRenamed("id", "doc_id")
+    found = {r.doc_id for r in likely(rows, ids).collect()}
+    assert set(range(0, 3000, 3)) <= found and len(found) < 100_000 / 16 + 1000
+    assert likely(rows, ids.limit(0)).count() == 0
+
+
 def test_fingerprints(documents, texts):
     rows = {r.doc_id: r for r in fingerprint_documents(documents).collect()}
     order = sorted((i for i, _ in texts if i is not None), reverse=True) + [None]
