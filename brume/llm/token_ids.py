@@ -9,6 +9,7 @@ encoded by the tokenizers library once and looked up afterwards.
 from __future__ import annotations
 
 import os
+import re
 from itertools import chain
 
 import numpy as np
@@ -56,15 +57,17 @@ def cuts(raw: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes texts without special tokens and ends each with one id."""
+    """Encodes texts without adding special tokens and ends each with one id."""
 
     def __init__(self, tokenizer_file: str, end_id: int = 0):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already fills the cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
+        # Control tokens written out in a text become their one id, so they must stay in one piece.
+        controls = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.controls = re.compile(b"|".join(re.escape(c.encode()) for c in controls)) if controls else None
         self._forget()
 
     def _forget(self) -> None:
@@ -95,6 +98,8 @@ class TextEncoder:
         """All ids back to back as unsigned 32-bit integers, and each text's offsets; null is empty."""
         raw, bounds = utf8(texts)
         marks = np.append(cuts(raw), False)
+        for found in self.controls.finditer(raw) if self.controls else ():
+            marks[found.start() + 1 : found.end()] = False
         marks[bounds] = True
         starts = np.flatnonzero(marks)
         data = pa.py_buffer(raw)
