@@ -50,14 +50,14 @@ def shard_documents(documents: DataFrame, max_bytes: int) -> DataFrame:
     leaf = F.expr(f"shiftleft(shiftright(_hash, {_BITS - depth}), {_BITS - depth})")
     leaves = rows.groupBy(leaf.alias("hash")).agg(F.sum("n_bytes").alias("bytes"))
     directory = stored(_deepen(leaves, 0, depth, max_bytes), "directory")
-    rows = rows.withColumn("_leaf", leaf).join(directory.select(F.col("hash").alias("_leaf"), "depth"), "_leaf")
+    rows = rows.withColumn("_leaf", leaf).join(directory.select(F.col("hash").alias("_leaf"), F.col("depth").alias("_depth")), "_leaf")
     if not directory.where("depth IS NULL").isEmpty():
         # Very long texts: the few leaves above the limit are split on all further bits.
-        deep = rows.where("depth IS NULL").groupBy(F.col("_hash").alias("hash")).agg(F.sum("n_bytes").alias("bytes"))
+        deep = rows.where("_depth IS NULL").groupBy(F.col("_hash").alias("hash")).agg(F.sum("n_bytes").alias("bytes"))
         deep = _deepen(deep, depth + 1, _BITS, max_bytes).select(F.col("hash").alias("_hash"), F.coalesce("depth", F.lit(_BITS)).alias("_deep"))
-        rows = rows.join(deep, "_hash", "left").withColumn("depth", F.coalesce("depth", "_deep"))
-    bits = F.expr(f"substring(lpad(bin(_hash), {_BITS}, '0'), 1, depth)")
-    return rows.select(*own, F.when(F.col("depth") == 0, F.lit("all")).otherwise(bits).alias("shard"), "n_bytes")
+        rows = rows.join(deep, "_hash", "left").withColumn("_depth", F.coalesce("_depth", "_deep"))
+    bits = F.expr(f"substring(lpad(bin(_hash), {_BITS}, '0'), 1, _depth)")
+    return rows.select(*own, F.when(F.col("_depth") == 0, F.lit("all")).otherwise(bits).alias("shard"), "n_bytes")
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int) -> None:

@@ -3,6 +3,9 @@
 Each stage takes (spark, docs, data folder), works on all documents that the stages before
 it kept, and returns a table of documents; the last returns packed pieces. ``run`` writes
 every stage's result as Parquet below the shared checkpoint folder before the next reads it.
+
+In every stage a null text counts as an empty one. Repeated rows stay or go together, further
+columns pass through unchanged whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -22,28 +25,32 @@ MIN_QUALITY = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier takes for junk."""
+    """Drop documents that the quality classifier takes for junk, such as empty ones if labels say so."""
     machine = fit_quality(docs, corpus_table(spark, data_dir, "labels"), metadata=["n_chars"])
-    scored = score_quality(docs, machine, metadata=["n_chars"], keep=True)
-    return scored.where(F.col("quality_score") >= MIN_QUALITY).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "n_chars", F.struct("*").alias("row"))
+    scored = score_quality(rows, machine, metadata=["n_chars"], keep=True)
+    return scored.where(F.col("quality_score") >= MIN_QUALITY).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates, and all without words or id."""
     groups = near_duplicate_groups(docs)
     dropped = groups.where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document has; documents left without text go."""
-    cut = remove_repeated_passages(docs).withColumnRenamed("kept_text", "text")
-    cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.where((F.length("text") > 0) | (F.col("n_removed") == 0)).select(*docs.columns)
+    """Cut passages that an earlier document has; documents left without text go, those that had none stay."""
+    rest = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"), F.lit(0).alias("_")).alias("rest")
+    cut = remove_repeated_passages(docs.select("doc_id", "text", rest))
+    text = F.col("kept_text")
+    changed = {"text": text, "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    columns = [(changed[c] if c in changed else F.col("rest").getField(c)).alias(c) for c in docs.columns]
+    return cut.where((F.length(text) > 0) | (F.col("n_removed") == 0)).select(*columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item; documents without id stay."""
     leaks = find_contamination(docs, corpus_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
 
