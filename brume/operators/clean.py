@@ -18,14 +18,6 @@ from brume.functions.parsing import (
 )
 
 
-def drop_unused(df: DataFrame, columns: list[str] = S.DROPPED_COLUMNS) -> DataFrame:
-    """Drop the fields cleaning does not keep; a missing field is an error."""
-    absent = [c for c in columns if c not in df.columns]
-    if absent:
-        raise ValueError(f"columns to drop are absent: {absent}")
-    return df.drop(*columns)
-
-
 def rename_columns(df: DataFrame, mapping: dict[str, str] = S.RAW_TO_CLEAN) -> DataFrame:
     return df.withColumnsRenamed(mapping)
 
@@ -43,15 +35,6 @@ def coerce_numeric(df: DataFrame, columns: list[str], strict: bool = True) -> Da
     return df.withColumns(out)
 
 
-def coerce_strings(df: DataFrame, columns: list[str], missing: str | None = None) -> DataFrame:
-    """Make columns text; ``missing`` (for example ``<NA>``) replaces NULL when given."""
-    out = {}
-    for c in columns:
-        text = F.col(c).cast("string")
-        out[c] = F.coalesce(text, F.lit(missing)) if missing is not None else text
-    return df.withColumns(out)
-
-
 def clean_column(raw_name: str) -> Column:
     """Expression turning one raw text field into its clean, typed column."""
     clean_name = S.RAW_TO_CLEAN[raw_name]

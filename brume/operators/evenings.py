@@ -202,11 +202,6 @@ def training_without_gaps(features: DataFrame, threshold: float = FOG_THRESHOLD)
     return evenings.filter(F.col("_has_row") & (F.col("_valid_points") > 0)).select(*S.TRAINING_COLUMNS)
 
 
-def order_training(df: DataFrame) -> DataFrame:
-    """Rows by local date, then station (a global sort; use it for final output only)."""
-    return df.orderBy("local_date", "station_id")
-
-
 def exclude_gaps(training: DataFrame, gaps: DataFrame) -> DataFrame:
     """Training rows whose station-day is not listed in ``gaps``."""
     return training.join(gaps.select("local_date", "station_id"), ["local_date", "station_id"], "left_anti")

@@ -28,11 +28,6 @@ def series_order() -> list[Column]:
     return [F.col("timestamp_dt").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in rest]
 
 
-def order_series(df: DataFrame) -> DataFrame:
-    """Rows by station, then UTC time (a global sort; use it for final output only)."""
-    return df.orderBy("station_id", "timestamp_dt")
-
-
 def label_fog(df: DataFrame, ceiling_ft: float = 1500, visibility_km: float = 0.5, code: str = "FG") -> DataFrame:
     """Add the three-valued ``is_foggy`` label (see :func:`brume.functions.fog_label`)."""
     return df.withColumn(

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brume import schemas as S
 from brume.operators import merge as MG
-from brume.operators.clean import clean_observations
+from brume.operators import propagation as PR
+from brume.operators.clean import clean_column, clean_observations
 from brume.operators.evenings import build_training_table
 from brume.operators.features import build_features, feature_series
+from brume.operators.sizing import settle
 from brume.operators.stage import stage_observations
 from brume.session import job_dir, use_utc
 from brume.sources import manifest as MF
@@ -58,11 +60,6 @@ def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return RF.pending_downloads(tables.stations(spark, data_dir), tables.report_files(spark, data_dir))
 
 
-def _bulk(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
-    return MG.bulk_observations(tables.raw_reports(spark, data_dir))
-
-
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     parsed = RF.parse_report_files(tables.report_files(spark, data_dir))
@@ -121,14 +118,30 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def training_rows_changed_by_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Station-evenings whose training row the merge adds, removes or changes."""
+    """Station-evenings whose training row the merge adds, removes or changes.
+
+    The training table is built once, from the bulk reports. Only the evenings that new or
+    corrected reports can reach are computed again and compared."""
     use_utc(spark)
+    stored = settle(MG.bulk_observations(tables.raw_reports(spark, data_dir)))
+    training = settle(build_training_table(feature_series(stage_observations(stored.select(*S.CLEAN_COLUMNS)))))
+    applied = settle(PR.applied_reports(stored, RF.parse_report_files(tables.report_files(spark, data_dir))))
+    features = settle(PR.changed_features(stored, applied))
+    touched = settle(PR.touched_evenings(features))
+    rows = PR.changed_training_rows(training, features, touched)
+    return MG.training_changes(training.join(touched, S.TRAINING_KEYS, "left_semi"), rows)
 
-    def training(observations: DataFrame) -> DataFrame:
-        staged = stage_observations(observations.select(*S.CLEAN_COLUMNS))
-        return build_training_table(feature_series(staged))
 
-    return MG.training_changes(training(_bulk(spark, data_dir)), training(_merged(spark, data_dir)))
+def clean_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the landed report files straight from their folder, each by its own header.
+
+    The downloads are landed first, and the typed rows are also written as headed CSV."""
+    use_utc(spark)
+    root = work_dir(spark, data_dir, "landing")
+    RF.land_report_files(tables.report_files(spark, data_dir), root).write.format("noop").mode("overwrite").save()
+    clean = RF.read_raw_csv(spark, root).select("file_name", *[clean_column(c) for c, _ in S.RENAMES])
+    ST.write_clean_csv(clean, work_dir(spark, data_dir, "landed_clean_csv"))
+    return clean
 
 
 def load_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,4 +155,3 @@ def load_source_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table_path = posixpath.join(base, "source_table")
     ST.materialize(loaded, table_path)
     return spark.read.parquet(table_path)
-

@@ -19,6 +19,7 @@ from brume import schemas as S
 from brume.ml import dataset as D
 from brume.ml import metrics as M
 from brume.ml import train as TR
+from brume.ml.monthly import retrain_monthly
 from brume.plans import pipeline as P
 from brume.plans.files import work_dir
 from brume.session import job_dir, shared_dir
@@ -301,3 +302,9 @@ def save_and_reload_models(spark: SparkSession, data_dir: str) -> DataFrame:
     for o in out[1:]:
         result = result.unionByName(o)
     return result
+
+
+def monthly_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both classifiers as they would have run in service: retrained for every month on all
+    earlier evenings of all stations and tested on that month."""
+    return retrain_monthly(split_rows(spark, data_dir), work_dir(spark, data_dir, "monthly_models"))

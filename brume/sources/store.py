@@ -112,9 +112,53 @@ class VersionedTable:
         """Write ``df`` as the next version and make it current; returns its number."""
         version = (self.current_version() or 0) + 1
         materialize(df, self.version_path(version), sort_by)
-        write_text(self.spark, posixpath.join(self.root, "_current"), str(version))
+        self.make_current(version)
         return version
 
+    def make_current(self, version: int) -> None:
+        """Let readers find a version that is stored in full."""
+        write_text(self.spark, posixpath.join(self.root, "_current"), str(version))
+
 
 def row_count_and_width(df: DataFrame) -> tuple[int, int]:
     return df.agg(F.count(F.lit(1))).first()[0], len(df.columns)
+
+
+class MonthlyTable:
+    """A Parquet table of reports in folders by month and group of stations.
+
+    Changes replace only the folders they fall in; the files of all others stay as they are.
+    Reports without a time share month 0.
+    """
+
+    PARTITIONS = ["period", "station_group"]
+
+    def __init__(self, spark: SparkSession, path: str, station_groups: int = 8):
+        self.spark = spark
+        self.path = path
+        self.station_groups = station_groups
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        month = F.year("timestamp") * 100 + F.month("timestamp")
+        group = F.pmod(F.xxhash64("station_id"), F.lit(self.station_groups)).cast("int")
+        return rows.withColumns({"period": F.coalesce(month, F.lit(0)), "station_group": group})
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.path).drop(*self.PARTITIONS)
+
+    def load(self, rows: DataFrame) -> None:
+        """Replace all folders that ``rows`` fall in; on an empty path, the first load."""
+        placed = self._placed(rows)
+        placed = placed.repartition(*self.PARTITIONS, F.to_date("timestamp")).sortWithinPartitions(*self.PARTITIONS, "station_id", "timestamp")
+        writer = placed.write.partitionBy(*self.PARTITIONS).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
+
+    def changed_folders(self, rows: DataFrame) -> DataFrame:
+        """Full new contents of the folders that ``rows`` fall in: ``rows`` take the place of stored
+        reports with the same station and time, and the others stay. Pass them to :meth:`load`."""
+        new = self._placed(rows)
+        folders = new.select(*self.PARTITIONS).distinct()
+        stored = self.spark.read.parquet(self.path).join(F.broadcast(folders), self.PARTITIONS, "left_semi")
+        keys = rows.select(F.col("station_id").alias("_station"), F.col("timestamp").alias("_time")).distinct()
+        same = F.col("station_id").eqNullSafe(F.col("_station")) & F.col("timestamp").eqNullSafe(F.col("_time"))
+        return stored.join(keys, same, "left_anti").unionByName(new).drop(*self.PARTITIONS)

@@ -93,7 +93,7 @@ def test_landed_files_read_back_as_parsed_lines(spark, scratch):
     folder = _folder("sf0.01")
     files = tables.report_files(spark, folder)
     RF.land_report_files(files, f"{scratch}/landing").collect()
-    landed = RF.read_raw_csv(spark, f"{scratch}/landing")
+    landed = RF.read_raw_csv(spark, f"{scratch}/landing").drop("file_name")
     winners = RF.latest_fetches(files).select("fetch_id")
     parsed = RF.parse_report_files(files.join(winners, "fetch_id", "left_semi")).select(*S.RAW_COLUMNS)
     assert landed.count() == parsed.count()

@@ -1,12 +1,21 @@
 """Stored tables: CSV round trips and features refreshed after a merge. Rows are made up."""
 
+import os
+
+import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from brume import schemas as S
 from brume.operators import merge
 from brume.operators.features import build_features
 from brume.operators.stage import stage_observations
+from brume.plans.reports import check_not_null_reports
+from brume.plans.files import work_dir
+from brume.plans.stages import run_transform_stages
 from brume.session import job_dir
+from brume.sources.report_files import read_raw_csv
 from brume.sources.store import read_clean_csv, write_clean_csv
 
 
@@ -48,3 +57,40 @@ def test_kept_state_has_the_same_folder_in_every_session(spark, scratch):
         assert job_dir(spark, "streams") == job_dir(other, "streams") == f"{scratch}/brume/streams"
     finally:
         spark.conf.unset("spark.brume.state.dir")
+
+
+def _land(folder, name, columns):
+    """A report file with its fields in the order of ``columns``; each cell holds its field's name."""
+    os.makedirs(f"{folder}/{name}")
+    cells = [{"tmpf": "M", "metar": ""}.get(c, c) for c in columns]
+    with open(f"{folder}/{name}/{name}.csv", "w") as out:
+        out.write("\n".join(["#"] * 5 + [",".join(columns), ",".join(cells), ""]))
+
+
+def test_landed_files_are_read_by_their_own_headers(spark, scratch):
+    _land(scratch, "a", S.RAW_COLUMNS)
+    _land(scratch, "b", S.RAW_COLUMNS[::-1])
+    rows = read_raw_csv(spark, scratch).orderBy("file_name").collect()
+    expected = [{"tmpf": "M", "metar": None}.get(c, c) for c in S.RAW_COLUMNS]
+    assert [tuple(r) for r in rows] == [("a.csv", *expected), ("b.csv", *expected)]
+    _land(scratch, "c", S.RAW_COLUMNS[1:])
+    with pytest.raises(PySparkException, match="c.csv has no field station"):
+        read_raw_csv(spark, scratch).collect()
+
+
+def test_stored_stages_have_their_columns_and_order(spark, scratch):
+    rows = [(s, f"2024-01-{d:02d} {h:02d}:10", str(30 + d)) for s in ("B", "A") for d in range(9, 0, -1) for h in (3, 15)]
+    _raw(spark, [*rows, rows[0]]).repartition(5).write.parquet(f"{scratch}/raw_reports.parquet")
+    found = {r.table_name: (r.row_count, r.column_count) for r in run_transform_stages(spark, scratch).collect()}
+    assert found == {"staged_observations": (37, 33), "fog_features": (37, 60), "fog_training": (0, 29)}
+    folder = f"{work_dir(spark, scratch, 'warehouse')}/fog_features/v=00000001".removeprefix("file:")
+    stored = [row for name in sorted(os.listdir(folder)) if name.endswith(".parquet")
+              for row in pq.read_table(f"{folder}/{name}", columns=["station_id", "timestamp_dt"]).to_pylist()]
+    assert len(stored) == 37 and stored == sorted(stored, key=lambda r: (r["station_id"], r["timestamp_dt"]))
+
+
+def test_strict_check_stops_on_missing_values(spark, scratch):
+    _raw(spark, [("A", "2024-01-01 10:00", "M"), ("A", "2024-01-01 11:00", "40")]).write.parquet(f"{scratch}/raw_reports.parquet")
+    assert {r.column_name: r.violations for r in check_not_null_reports(spark, scratch).collect()} == {"timestamp": 0, "temp_f": 1}
+    with pytest.raises(AssertionError, match="temp_f"):
+        check_not_null_reports(spark, scratch, strict=True)
