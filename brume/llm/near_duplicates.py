@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brume.llm.components import connected_components
-from brume.llm.scratch import stored
+from brume.llm.scratch import likely, stored
 from brume.llm.text_arrays import distinct_sets, powers, scramble, shingle_hashes, slices, utf8, word_hashes
 
 BAND_ROWS = 5
@@ -175,7 +175,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_size: int = 5, percent:
     )
     together = F.array(F.struct(F.pmod(F.xxhash64("component_id"), F.lit(bins)).alias("g"), F.lit(-1).cast("long").alias("i"), F.lit(-1).cast("long").alias("j")))
     tasks = near.select("doc_id", F.explode(F.when(blocks <= 2, together).otherwise(meets)).alias("task"))
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(tasks, "doc_id")
+    # Only texts of candidates move, and always by the same kind of join.
+    texts = likely(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), near.select("doc_id"))
+    texts = texts.join(tasks.hint("merge"), "doc_id")
     linked = connected_components(_compare(texts, shingle_size, percent))
 
     # A doc_id that repeats with different texts stands for one document.
