@@ -45,7 +45,7 @@ LEVEL = 5
 BUCKET_BYTES = 12 << 20
 """Text for which one more bucket is set up."""
 TILE = 1 << 16
-SORTED_BYTES = 2 << 20
+SORTED_BYTES = 1 << 20
 """Text whose suffixes are put in order at a time; one takes about a hundred bytes of memory."""
 _LAST = np.iinfo(np.int64).max
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -430,7 +430,7 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     size = chunks.agg(F.coalesce(F.sum(F.length("texts")), F.lit(0))).first()[0]
     buckets = max(2 * size // BUCKET_BYTES, documents.sparkSession.sparkContext.defaultParallelism)
     shared = chunks.select("chunk", "doc_ids", "bounds", "texts").join(_shared_anchors(chunks, buckets), "chunk")
-    matches = _matches(_stretches(shared, buckets))
+    matches = stored(_matches(_stretches(shared, buckets)), "matches")
 
     rest = [f.name for f in documents.schema.fields if f.name not in ("doc_id", "text")]
     schema = T.StructType().add("doc_id", "long").add("rest", chunks.schema["rest"].dataType.elementType)

@@ -16,10 +16,24 @@ def new_folder(spark, name: str) -> str:
     return posixpath.join(shared_dir(spark), "corpus", f"{name}-{uuid.uuid4().hex}")
 
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+"""Text that moves to a Python worker at a time. Spark's default of 64 MB takes several times as
+much memory outside the heap for every core."""
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and read it back: cuts its lineage and spares later passes the work."""
+    """Write ``df`` once and read it back: cuts its lineage and spares later passes the work.
+
+    While it runs, Arrow batches have ``BATCH_BYTES`` at most.
+    """
     path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    before = df.sparkSession.conf.get(BATCH_SETTING)
+    df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        df.sparkSession.conf.set(BATCH_SETTING, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
