@@ -22,6 +22,12 @@ BATCH_BYTES = 8 << 20
 much memory outside the heap for every core."""
 
 
+def use_small_batches(spark) -> None:
+    """Hand texts to Python workers in small batches for the rest of this session, also in results
+    that are computed after the caller has returned them."""
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and read it back: cuts its lineage and spares later passes the work.
 
