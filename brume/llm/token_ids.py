@@ -28,8 +28,10 @@ _VISIBLE[0x21:0x7F] = True
 _OPENS_WORD = _VISIBLE.copy()
 _OPENS_WORD[0xC3:0xE0] = True
 
-_KEPT_PIECES = 2_000_000
-"""Pieces that a process remembers: about 150 MB."""
+_KEPT_PIECES = 1_000_000
+"""Pieces that a process remembers: about 75 MB."""
+_ENCODED_AT_ONCE = 10_000
+"""New pieces that go to the tokenizer together; each takes about a kilobyte there."""
 _encoders: dict[str, "TextEncoder"] = {}
 
 
@@ -85,9 +87,13 @@ class TextEncoder:
         new = pieces.filter(at.is_null())
         at = pc.fill_null(at, -1).to_numpy().astype(np.int64)
         if len(new):
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            flat = np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))
+            sizes, flat = [], []
+            for start in range(0, len(new), _ENCODED_AT_ONCE):
+                some = new.slice(start, _ENCODED_AT_ONCE).to_pylist()
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+                sizes.append(np.fromiter(map(len, found), np.int64, len(found)))
+                flat.append(np.fromiter(chain.from_iterable(found), np.uint32, int(sizes[-1].sum())))
+            sizes, flat = np.concatenate(sizes), np.concatenate(flat)
             at[at < 0] = len(self.pieces) + np.arange(len(new))
             self.pieces = pa.concat_arrays([self.pieces, new])
             self.ids = np.append(self.ids, flat)
