@@ -84,6 +84,19 @@ def sequence_bounds(total: int, length: int) -> tuple[int, np.ndarray]:
     return full, full * length + np.cumsum(np.array(sizes, dtype=np.int64))
 
 
+def target_shares(totals: np.ndarray, queues: Mapping[str, int], targets: Mapping[str, float]) -> np.ndarray:
+    """Share of each queue: its target, or its part by size of what the targets leave of 1.
+
+    Where they leave nothing, the other queues get a millionth and follow when the named ones have run out.
+    """
+    named = {queues[source]: share for source, share in targets.items() if source in queues}
+    others = np.setdiff1d(np.arange(len(totals)), [*named])
+    shares = np.zeros(len(totals))
+    shares[others] = totals[others] / max(totals[others].sum(), 1) * max(1 - sum(targets.values()), 1e-6)
+    shares[[*named]] = [*named.values()]
+    return shares
+
+
 def _interleave(rows: DataFrame, total: int, width: int) -> DataFrame:
     """Bursts of documents with their places (``first``) in a queue that many sources share.
 
@@ -118,8 +131,8 @@ def pack_documents(
 ) -> DataFrame:
     """Pack all documents into sequences of at most ``length`` ids.
 
-    ``targets`` gives the share of each source per window of ``window`` ids; sources it
-    does not name share what a source of the least target gets. Without it every window
+    ``targets`` gives the share (0 to 1) of each source per window of ``window`` ids; sources
+    it does not name share the rest in proportion to their sizes. Without it every window
     has the proportions of the whole corpus. All ids are packed in any case: when a source
     has run out, the others fill its part.
 
@@ -165,12 +178,7 @@ def pack_documents(
 
     found = dict(sizes.groupBy("queue").agg(F.sum("n")).collect())
     totals = np.array([found.get(q, 0) for q in range(len(names) + (len(names) in found))], dtype=np.int64)
-    shares = totals.astype(float)
-    if targets:
-        shares = np.full(len(totals), min(targets.values()), dtype=float)
-        for source, share in targets.items():
-            if source in names:
-                shares[names[source]] = share
+    shares = target_shares(totals, names, targets) if targets else totals.astype(float)
     mixture = Mixture(totals, shares, window) if len(totals) else None
     full, tail = sequence_bounds(int(totals.sum()), length)
 
