@@ -22,10 +22,15 @@ BATCH_BYTES = 8 << 20
 much memory outside the heap for every core."""
 
 
-def use_small_batches(spark) -> None:
-    """Hand texts to Python workers in small batches for the rest of this session, also in results
-    that are computed after the caller has returned them."""
+WORKER_MEMORY = {"ARROW_DEFAULT_MEMORY_POOL": "system", "MALLOC_MMAP_THRESHOLD_": str(1 << 20)}
+"""Environment in which Python workers hand freed arrays of a megabyte or more back at once."""
+
+
+def save_worker_memory(spark) -> None:
+    """Set this session up for long runs over text: Python workers get small batches and keep no
+    freed memory. Holds also for results that are computed after the caller has returned them."""
     spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    spark.sparkContext.environment.update(WORKER_MEMORY)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
