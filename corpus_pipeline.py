@@ -19,7 +19,7 @@ from brume.llm.packing import pack_documents
 from brume.llm.quality import fit_quality, score_quality
 from brume.llm.queries import corpus_table, tokenizer_file
 from brume.llm.repeated_passages import remove_repeated_passages
-from brume.llm.scratch import stored, use_small_batches
+from brume.llm.scratch import save_worker_memory, stored
 
 MIN_QUALITY = 0.5
 
@@ -27,8 +27,8 @@ MIN_QUALITY = 0.5
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier takes for junk, such as empty ones if labels say so.
 
-    As the first stage it also sets the session to small batches, for all stages after it."""
-    use_small_batches(spark)
+    As the first stage it also sets the session to save memory in Python workers, for all stages after it."""
+    save_worker_memory(spark)
     machine = fit_quality(docs, corpus_table(spark, data_dir, "labels"), metadata=["n_chars"])
     rows = docs.select("doc_id", "text", "n_chars", F.struct("*").alias("row"))
     scored = score_quality(rows, machine, metadata=["n_chars"], keep=True)
