@@ -17,7 +17,7 @@ from brume.llm import packing, repeated_passages, token_files
 from brume.llm.decontamination import find_contamination
 from brume.llm.fingerprints import PrefixHashes, common_extension, fingerprint_documents, likeness, sketch
 from brume.llm.near_duplicates import near_duplicate_groups
-from brume.llm.packing import Mixture, pack_documents
+from brume.llm.packing import Mixture, pack_documents, target_shares
 from brume.llm.repeated_passages import MATCH, remove_repeated_passages
 from brume.llm.scratch import likely
 from brume.llm.sharding import shard_documents, write_shards
@@ -118,6 +118,14 @@ def test_mixture_follows_targets():
         assert np.abs(sent - shares * window * done).max() <= 2048
 
 
+def test_sources_without_target_share_the_rest():
+    queues = {f"s{i}": i for i in range(20)}
+    totals = np.array([1_000_000, 1_000_000, *[50_000] * 17, 150_000])
+    shares = target_shares(totals, queues, {"s0": 0.7, "s1": 0.2, "absent": 0.05})
+    assert np.allclose(shares, [0.7, 0.2, *[0.0025] * 17, 0.0075])
+    assert np.allclose(target_shares(totals[:2], queues, {"s0": 1.0}), [1, 1e-6])
+
+
 def expected_cuts(texts):
     seen, expected = set(), {}
     for doc_id, text in sorted(((i, t) for i, t in texts if i is not None)):
