@@ -9,9 +9,11 @@ rows that precede it within ``lookback`` positions (marked as context). A window
 partitioned by (station, part) then sees every row it needs; context rows are
 dropped after the window is evaluated.
 
-Parts are cut at quantiles of the station's report times, so a busy month gets more
-parts than a quiet year. The table of cuts holds one row per station and two times per
-part; every station takes the same path, whether it has one part or many.
+Parts are cut where a running count of reports per station and hour passes the next
+multiple of ``part_rows``, so a busy month gets more parts than a quiet year. That count
+is the only pass over the rows before the window and reads two columns. The table of cuts
+holds one row per station and two times per part; every station takes the same path,
+whether it has one part or many.
 """
 
 from __future__ import annotations
@@ -27,8 +29,7 @@ CONTEXT = "_series_context"
 DEFAULT_PART_ROWS = 1_000_000
 # Session setting for the part size of every series job that is not given one.
 PART_ROWS_SETTING = "spark.brume.series.partRows"
-# Quantiles taken for each part of the longest series; context reaches back by whole ones.
-STEPS_PER_PART = 32
+_HOUR = 3_600_000_000  # microseconds
 _BEFORE_ALL = -(1 << 63)
 
 
@@ -37,31 +38,27 @@ def _micros(col: Column) -> Column:
 
 
 def _cuts(df: DataFrame, key: str, time_col: str, lookback: int, part_rows: int) -> DataFrame:
-    """Per key, for each part after the first: the last time before it (``_ends``) and a
-    time from which on at least ``lookback`` rows precede it (``_reach``), both ascending."""
-    longest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 1
-    steps = STEPS_PER_PART * -(-longest // part_rows)
-    accuracy = max(10_000, 10 * steps)
-    t = _micros(F.col(time_col))
-    stats = df.groupBy(F.col(key).alias("_key")).agg(
-        F.count(t).alias("_n"),
-        F.percentile_approx(t, [i / steps for i in range(steps + 1)], accuracy).alias("_q"),
-    )
-    n = F.greatest(F.col("_n"), F.lit(1))
-    parts = F.ceil(n / F.lit(part_rows))
-    # A quantile's rank is off by n / accuracy at most; the margin covers both ends.
-    rows_back = F.lit(lookback + 2) + F.lit(4.0 / accuracy) * n
-    back = F.ceil(rows_back * F.lit(steps) / n).cast("int")
-    at = F.transform(
-        F.filter(F.sequence(F.lit(0), parts.cast("int") - 1), lambda k: k > 0),
-        lambda k: F.floor(k * F.lit(steps) / parts).cast("int"),
+    """Per key, for each part after the first: the time it starts at (``_starts``) and a
+    time from which on at least ``lookback`` rows precede it (``_reach``), both ascending.
+
+    Both are full hours, so a part exceeds ``part_rows`` by less than one hour's reports."""
+    hour = F.floor(_micros(F.col(time_col)) / F.lit(_HOUR)) * F.lit(_HOUR)
+    hours = df.groupBy(F.col(key).alias("_key"), F.coalesce(hour, F.lit(_BEFORE_ALL)).alias("_hour")).agg(
+        F.count(F.lit(1)).alias("_n")
     )
-    return stats.select("_key", "_q", at.alias("_at"), back.alias("_back")).select(
+    series = Window.partitionBy("_key").orderBy("_hour")
+    before = F.sum("_n").over(series.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_n")
+    counted = hours.withColumn("_before", before)
+    part = F.floor(F.col("_before") / F.lit(part_rows))
+    far_enough = Window.partitionBy("_key").orderBy("_before").rangeBetween(Window.unboundedPreceding, -lookback)
+    placed = counted.select(
         "_key",
-        F.transform("_at", lambda i: F.get("_q", i)).alias("_ends"),
-        F.transform(
-            "_at", lambda i: F.when(i > F.col("_back"), F.get("_q", i - F.col("_back"))).otherwise(F.lit(_BEFORE_ALL))
-        ).alias("_reach"),
+        F.when(part > F.lag(part).over(series), F.col("_hour")).alias("_start"),
+        F.coalesce(F.max("_hour").over(far_enough), F.lit(_BEFORE_ALL)).alias("_from"),
+    )
+    cut = F.when(F.col("_start").isNotNull(), F.struct("_start", "_from"))
+    return placed.groupBy("_key").agg(F.sort_array(F.collect_list(cut)).alias("_cuts")).select(
+        "_key", F.col("_cuts._start").alias("_starts"), F.col("_cuts._from").alias("_reach")
     )
 
 
@@ -82,7 +79,7 @@ def split_series(
     cuts = settle(_cuts(df, key, time_col, lookback, part_rows))
     columns = list(df.columns)
     t = F.coalesce(_micros(F.col(time_col)), F.lit(_BEFORE_ALL))
-    own = F.size(F.filter("_ends", lambda end: end < t))
+    own = F.size(F.filter("_starts", lambda start: start <= t))
     last = F.size(F.filter("_reach", lambda start: start <= t))
     placed = df.join(cuts, df[key].eqNullSafe(F.col("_key"))).select(
         *columns, own.cast("long").alias("_own"), last.cast("long").alias("_last")
