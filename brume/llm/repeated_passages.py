@@ -1,10 +1,9 @@
 """Removal of passages that an earlier document already has, by suffix order.
 
 A byte goes when some 50-byte string that covers it also starts in a document with a
-smaller id. Whether one does is a question about the longest previous factor: where the
-suffixes of all texts stand in order, the closest ones before and behind with a smaller id
-hold the longest earlier match. Such a match reaches 50 bytes exactly when the suffix is
-not the first document's within its run of suffixes that share 50 bytes.
+smaller id. Whether one does is read from the longest previous factor of each suffix, the
+longest match that it has with a document of a smaller id. Where the suffixes stand in order,
+the closest ones before and behind with a smaller id hold that match.
 
 Sorting every suffix of a corpus is not needed for that. Each 50-byte string names one
 short anchor inside itself, chosen by content alone, so equal strings name equal anchors.
@@ -16,7 +15,8 @@ Only anchors that two documents share can hold a match:
    chunk only the first document's goes out, so a passage that millions of documents
    repeat arrives once from each chunk. Where an anchor has more surroundings than one bucket
    should sort, its 50-byte strings go out one by one, to buckets chosen by the whole string.
-4. Buckets put the suffixes in order and answer with the matches; chunks cut them out.
+4. Buckets put the suffixes in order, find their longest previous factors and answer with
+   those of 50 bytes; chunks cut them out.
 """
 
 from __future__ import annotations
@@ -324,27 +324,66 @@ def _stretches(chunks: DataFrame, buckets: int) -> DataFrame:
     return chunks.mapInArrow(send, "bucket long, records binary, texts binary, chunk long")
 
 
-def lowest_holders(raw: np.ndarray, begins: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """For each string start of the texts in ``raw``, the smallest id of a text with that string.
+def suffix_order(raw: np.ndarray, suffix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes of ``raw`` that start at ``suffix``, by their first ``MATCH`` bytes.
 
-    Text i has ``sizes[i]`` strings of ``MATCH`` bytes from ``begins[i]`` on. Sorts the
-    suffixes by their first ``MATCH`` bytes, as seven big-endian words.
+    Also returns how many of these bytes each one shares with the one before it in that
+    order. Eight bytes are compared at a time, and only suffixes that equal another one so
+    far take part in the next comparison; the last two overlap.
+    """
+    eight = np.lib.stride_tricks.sliding_window_view(raw, 8)
+    order, common = np.arange(len(suffix)), np.zeros(len(suffix), dtype=np.uint8)
+    tied, group = order.copy(), np.zeros(len(suffix), dtype=np.int32)
+    for at in (*range(0, MATCH - 8, 8), MATCH - 8):
+        word = eight[suffix[order[tied]] + at].view(">u8").ravel().astype(np.uint64)
+        by = np.lexsort((word, group)) if at else np.argsort(word)
+        order[tied], word = order[tied][by], word[by]
+        differ, same_group = word[1:] ^ word[:-1], group[1:] == group[:-1]
+        found = same_group & (differ > 0)
+        same = sum((differ[found] < np.uint64(1 << bits)).astype(np.uint8) for bits in range(8, 64, 8))
+        common[tied[1:][found]] = at + same
+        group = np.cumsum(np.append(False, found | ~same_group), dtype=np.int32)
+        left = np.bincount(group)[group] > 1
+        tied, group = tied[left], group[left]
+        if not len(tied):
+            return order, common
+    common[tied[1:][group[1:] == group[:-1]]] = MATCH
+    return order, common
+
+
+def _shared_with_smaller(common: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Bytes that each suffix shares with the closest one before it in order with a smaller id.
+
+    Every suffix points at the one before it. While that has no smaller id, it takes over
+    that one's pointer, so distances double. Pointers stop where nothing is shared any more.
+    """
+    before, shared = np.arange(-1, len(ids) - 1), common.copy()
+    open_ = np.flatnonzero(shared > 0)
+    open_ = open_[ids[before[open_]] >= ids[open_]]
+    while len(open_):
+        by = before[open_]
+        further, left = before[by], np.minimum(shared[open_], shared[by])
+        before[open_], shared[open_] = further, left
+        open_ = open_[(left > 0) & (ids[further] >= ids[open_])]
+    return shared
+
+
+def longest_previous_factors(raw: np.ndarray, begins: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each string start of the texts in ``raw``, the longest match with a text of a smaller id.
+
+    Text i has ``sizes[i]`` strings of ``MATCH`` bytes from ``begins[i]`` on. No suffix shares
+    more with a smaller id than with the closest such one on either side in suffix order.
+    Lengths are counted up to ``MATCH``.
     """
     suffix = _expand(begins, sizes)
     if not len(suffix):
-        return suffix
-    eight = np.lib.stride_tricks.sliding_window_view(raw, 8)
-    words = [np.ascontiguousarray(eight[suffix + at]).view(">u8").ravel().astype(np.uint64) for at in (*range(0, MATCH - 8, 8), MATCH - 8)]
-    order = np.lexsort(words[::-1])
-    new = np.zeros(len(order), dtype=bool)
-    new[0] = True
-    for w in words:
-        w = w[order]
-        new[1:] |= w[1:] != w[:-1]
-    lowest = np.minimum.reduceat(np.repeat(ids, sizes)[order], np.flatnonzero(new))
-    result = np.empty(len(order), dtype=np.int64)
-    result[order] = lowest[np.cumsum(new) - 1]
-    return result
+        return np.empty(0, dtype=np.uint8)
+    order, common = suffix_order(raw, suffix)
+    ids = np.repeat(ids, sizes)[order]
+    behind = _shared_with_smaller(np.append(np.uint8(0), common[:0:-1]), ids[::-1])[::-1]
+    factors = np.empty(len(order), dtype=np.uint8)
+    factors[order] = np.maximum(_shared_with_smaller(common, ids), behind)
+    return factors
 
 
 def repeated_runs(records: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -361,12 +400,14 @@ def repeated_runs(records: np.ndarray, raw: np.ndarray) -> tuple[np.ndarray, np.
     _, anchor, n = np.unique(records["anchor"][first], return_inverse=True, return_counts=True)
     sizes = np.where(n[anchor] > 1, records["length"][first].astype(np.int64) - MATCH + 1, 1)
     differ = n[anchor] > 1
-    lowest, offsets = np.empty(sizes.sum(), dtype=np.int64), np.cumsum(sizes) - sizes
-    lowest[offsets[~differ]] = least[~differ]
-    lowest[_expand(offsets[differ], sizes[differ])] = lowest_holders(raw, begins[first][differ], sizes[differ], least[differ])
+    factors, offsets = np.zeros(sizes.sum(), dtype=np.uint8), np.cumsum(sizes) - sizes
+    factors[_expand(offsets[differ], sizes[differ])] = longest_previous_factors(
+        raw, begins[first][differ], sizes[differ], least[differ]
+    )
     each = sizes[kind]
     owner = np.repeat(np.arange(len(records)), each)
-    gone = lowest[_expand(offsets[kind], each)] < records["doc_id"][owner]
+    copy = records["doc_id"] > least[kind]
+    gone = copy[owner] | (factors[_expand(offsets[kind], each)] == MATCH)
     head = np.append(True, owner[1:] != owner[:-1]) if len(owner) else np.empty(0, bool)
     opens = np.flatnonzero(gone & (head | ~np.append(False, gone[:-1])))
     closes = np.flatnonzero(gone & (np.append(head[1:], True) | ~np.append(gone[1:], False)))

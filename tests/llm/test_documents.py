@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -18,7 +19,7 @@ from brume.llm.decontamination import find_contamination
 from brume.llm.fingerprints import PrefixHashes, common_extension, fingerprint_documents, likeness, sketch
 from brume.llm.near_duplicates import near_duplicate_groups
 from brume.llm.packing import Mixture, pack_documents, target_shares
-from brume.llm.repeated_passages import MATCH, remove_repeated_passages
+from brume.llm.repeated_passages import MATCH, longest_previous_factors, remove_repeated_passages
 from brume.llm.scratch import likely
 from brume.llm.sharding import shard_documents, write_shards
 from brume.llm.token_files import read_token_files, write_token_files
@@ -126,6 +127,20 @@ def test_sources_without_target_share_the_rest():
     assert np.allclose(target_shares(totals[:2], queues, {"s0": 1.0}), [1, 1e-6])
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "abcdefgh"])
+def test_longest_previous_factors_equal_a_search_of_all_texts(letters):
+    rng = np.random.default_rng(len(letters))
+    texts = ["".join(rng.choice(list(letters), n)) for n in (50, 51, 64, 90, 90, 70)]
+    texts += [texts[3], texts[4][10:75], texts[2][:30] + texts[5]]
+    ids = np.array([4, 9, 2, 7, 1, 7, 3, 8, 0])
+    lengths = np.array([len(t) for t in texts])
+    raw = np.frombuffer("".join(texts).encode() + bytes(8), dtype=np.uint8)
+    found = longest_previous_factors(raw, np.cumsum(lengths) - lengths, lengths - MATCH + 1, ids)
+    strings = [(i, t[at : at + MATCH]) for i, t in zip(ids, texts) for at in range(len(t) - MATCH + 1)]
+    shared = [max((len(os.path.commonprefix([a, b])) for j, b in strings if j < i), default=0) for i, a in strings]
+    assert found.tolist() == shared
+
+
 def expected_cuts(texts):
     seen, expected = set(), {}
     for doc_id, text in sorted(((i, t) for i, t in texts if i is not None)):
