@@ -17,16 +17,17 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_bytes: int = 8 << 30) -> DataFrame:
     """Read a stored Parquet table as a stream of its files, oldest first.
 
-    New files landing in the table are picked up as they arrive; each micro-batch
-    takes at most ``max_files`` files. A table kept as one file is read through
-    its folder with a file-name filter.
+    New files landing in the table are picked up as they arrive. A micro-batch takes all
+    that wait, up to ``max_bytes``: each has a fixed cost, so their number follows the
+    bytes that arrived and not the number of files. A table kept as one file is read
+    through its folder with a file-name filter.
     """
     path = table_path(data_dir, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
