@@ -12,6 +12,7 @@ from brume.plans.files import work_dir
 JOBS = [
     ("fog_onset_alerts_stream", "onset_alerts"),
     ("stream_evening_labels", "evening_labels"),
+    ("stream_stage_reports", "staged_reports"),
 ]
 
 
