@@ -13,6 +13,7 @@ JOBS = [
     ("fog_onset_alerts_stream", "onset_alerts"),
     ("stream_evening_labels", "evening_labels"),
     ("stream_stage_reports", "staged_reports"),
+    ("dedupe_request_stream", "deduped_requests"),
 ]
 
 
