@@ -14,6 +14,7 @@ JOBS = [
     ("stream_evening_labels", "evening_labels"),
     ("stream_stage_reports", "staged_reports"),
     ("dedupe_request_stream", "deduped_requests"),
+    ("request_volume_by_minute", "request_volume"),
 ]
 
 
