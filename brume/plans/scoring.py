@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brume.ml.train import LOGISTIC
 from brume.operators import requests as R
-from brume.plans.modelling import model_run, training_rows
+from brume.plans.modelling import fitted_model, fitted_models, training_rows
 from brume.session import shared_dir, use_utc
 from brume.sources import tables
 
@@ -31,7 +31,7 @@ def score_fog_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The models are the ones fitted on this folder's reports, loaded once per run.
     """
-    models = model_run(spark, data_dir).fitted.models
+    models = fitted_models(spark, data_dir)
     return R.score_requests(_requests(spark, data_dir), models)
 
 
@@ -44,7 +44,7 @@ def expand_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
 def what_if_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form submissions scored by the logistic model, with the form's message."""
     use_utc(spark)
-    logistic = model_run(spark, data_dir).fitted.models[LOGISTIC]
+    logistic = fitted_model(spark, data_dir, LOGISTIC)
     return R.what_if_forecast(tables.form_inputs(spark, data_dir), logistic)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brume.plans.files import work_dir
-from brume.plans.modelling import model_run
+from brume.plans.modelling import fitted_models
 from brume.session import use_utc
 from brume.streaming import jobs as SJ
 from brume.streaming.sources import table_stream
@@ -49,7 +49,7 @@ def fog_onset_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests scored as they arrive with both fitted models."""
     use_utc(spark)
-    models = model_run(spark, data_dir).fitted.models
+    models = fitted_models(spark, data_dir)
     sink, checkpoint = _paths(spark, data_dir, "scored_requests")
     SJ.score_request_stream(table_stream(spark, data_dir, "fog_requests"), models, sink, checkpoint)
     return SJ.read_scores(spark, sink)
