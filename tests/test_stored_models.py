@@ -11,6 +11,7 @@ from brume.plans import modelling
 JOBS = [
     ("split_training_rows", []),
     ("top_logistic_coefficients", ["all rows"]),
+    ("feature_label_correlation", []),
 ]
 
 
