@@ -12,6 +12,7 @@ JOBS = [
     ("split_training_rows", []),
     ("top_logistic_coefficients", ["all rows"]),
     ("feature_label_correlation", []),
+    ("logistic_coefficients", ["all rows"]),
 ]
 
 
