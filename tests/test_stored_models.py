@@ -13,6 +13,7 @@ JOBS = [
     ("top_logistic_coefficients", ["all rows"]),
     ("feature_label_correlation", []),
     ("logistic_coefficients", ["all rows"]),
+    ("feature_scaler_stats", []),
 ]
 
 
