@@ -14,6 +14,7 @@ JOBS = [
     ("feature_label_correlation", []),
     ("logistic_coefficients", ["all rows"]),
     ("feature_scaler_stats", []),
+    ("train_logistic_model", [TR.LOGISTIC]),
 ]
 
 
