@@ -29,13 +29,15 @@ _CSV_OPTIONS = {
 }
 
 
-def write_clean_csv(clean: DataFrame, path: str) -> None:
+def write_clean_csv(clean: DataFrame, path: str, rows_per_file: int = 500_000) -> None:
     """Write clean observations as headed CSV with no index column.
 
     NULL is written as ``\\N`` and empty text as ``""``, white space around text stays, and
-    timestamps keep microseconds and their UTC offset, so reading back loses nothing.
+    timestamps keep microseconds and their UTC offset, so reading back loses nothing. Text may
+    hold line breaks, so one task reads a whole file; ``rows_per_file`` bounds what it reads.
     """
-    clean.select(*S.CLEAN_COLUMNS).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    rows = clean.select(*S.CLEAN_COLUMNS).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
+    rows.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:

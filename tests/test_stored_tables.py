@@ -33,6 +33,13 @@ def test_clean_csv_keeps_white_space_empty_text_and_nulls(spark, scratch):
     assert [r[0] for r in back] == texts
 
 
+def test_clean_csv_files_have_a_bounded_number_of_rows(spark, scratch):
+    rows = [tuple({"station_id": str(i)}.get(c) for c in S.CLEAN_COLUMNS) for i in range(10)]
+    write_clean_csv(spark.createDataFrame(rows, S.CLEAN_SCHEMA).coalesce(1), f"{scratch}/clean", rows_per_file=4)
+    assert len([name for name in os.listdir(f"{scratch}/clean") if name.endswith(".csv")]) == 3
+    assert read_clean_csv(spark, f"{scratch}/clean").count() == 10
+
+
 def test_refreshed_features_equal_a_full_build_with_unreadable_times(spark):
     bulk = [("A", f"2024-01-{d:02d} 10:00", str(40 + d)) for d in range(1, 29)] + [("A", "soon", "50"), ("B", "M", "51")]
     raw = _raw(spark, bulk)
