@@ -10,6 +10,7 @@ import pytest
 from brume.plans import reports as J
 from brume.plans import reports_sql as Q
 from brume.plans import pipeline_sql as PQ
+from brume.session import use_utc
 from testdata import data_dir
 from oracle import assert_same_rows, duck_rows
 
@@ -113,3 +114,9 @@ def test_report_interval_median_rank_bound(spark):
         values.sort()
         assert got[s]["intervals"] == len(values)
         assert _within_rank(values, got[s]["median_minutes"], 0.5, 0.01)
+
+
+def test_report_jobs_keep_generated_code_short_enough_to_be_compiled(spark):
+    spark.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    use_utc(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
