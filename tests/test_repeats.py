@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from brume.operators import merge
 from brume.operators.clean import drop_duplicate_reports
 from brume.operators.repeats import key_hashes, split_by_hash, split_repeated
 from brume.schemas import RAW_COLUMNS
@@ -36,3 +37,10 @@ def test_exact_repeats_go_and_null_differs_from_empty(spark):
     assert sorted(str(r.tmpf) for r in found) == ["", "50", "None"]
     plan = drop_duplicate_reports(_raw(spark, [a, b]))._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in plan
+
+
+def test_stored_ranks_hold_no_report_text(spark):
+    raw = _raw(spark, [("A", "2024-01-01 00:00", "50", "first"), ("A", "2024-01-01 00:00", "51", "second"), ("B", "2024-01-01 00:00", "52", "x")])
+    found = {r.station_id: r for r in merge.bulk_observations(raw).collect()}
+    assert (found["A"].temp_f, found["B"].temp_f) == (51.0, 52.0)
+    assert {(r._rank.metar, r._rank.raw_text) for r in found.values()} == {(None, None)}
