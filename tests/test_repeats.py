@@ -44,3 +44,11 @@ def test_stored_ranks_hold_no_report_text(spark):
     found = {r.station_id: r for r in merge.bulk_observations(raw).collect()}
     assert (found["A"].temp_f, found["B"].temp_f) == (51.0, 52.0)
     assert {(r._rank.metar, r._rank.raw_text) for r in found.values()} == {(None, None)}
+
+
+def test_files_leave_other_stored_reports_in_place(spark):
+    stored = merge.bulk_observations(_raw(spark, [(s, "2024-01-01 00:00", "50", "x") for s in "ABC"]))
+    lines = _raw(spark, [("B", "2024-01-01 00:00", "60", "y")]).selectExpr("*", "timestamp'2024-02-01' AS fetched_at", "1L AS fetch_id", "1L AS line_no")
+    merged = merge.apply_files(stored, lines)
+    assert {r.station_id: r.temp_f for r in merged.collect()} == {"A": 50.0, "B": 60.0, "C": 50.0}
+    assert merged._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
