@@ -15,6 +15,7 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _DECIMAL_CHARS = r"^[-+.0-9eE]+\z"
 
 # Report times are written as UTC wall-clock text, minutes or finer.
+_MINUTE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 _UTC_TEXT_FORMATS = ["yyyy-MM-dd HH:mm", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS"]
 
 
@@ -45,8 +46,11 @@ def parse_utc_instant(col: Column) -> Column:
 
     Text without an offset is UTC wall-clock time. Text carrying an explicit
     offset or zone (ISO form) is read with that offset. Unreadable text gives NULL.
+
+    Most reports give minutes. A cast reads these several times faster than a pattern; it
+    needs the session time zone to be UTC.
     """
     zoned = F.concat(col, F.lit(" +0000"))
     candidates = [F.try_to_timestamp(zoned, F.lit(fmt + " Z")) for fmt in _UTC_TEXT_FORMATS]
     has_offset = col.rlike(r"(Z|[+-][0-9]{2}:?[0-9]{2})$")
-    return F.when(has_offset, F.try_to_timestamp(col)).otherwise(F.coalesce(*candidates))
+    return F.when(col.rlike(_MINUTE_TEXT), col.try_cast("timestamp")).when(has_offset, F.try_to_timestamp(col)).otherwise(F.coalesce(*candidates))
