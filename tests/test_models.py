@@ -174,3 +174,22 @@ def test_fetch_retries(opener, status, attempts, pauses, body):
     got = fetch_one("https://archive.example/x", opener, sleep=slept.append)
     assert got == (status, attempts, body)
     assert len(slept) == pauses and all(s == 5.0 for s in slept)
+
+
+def test_nearly_collinear_readings_take_few_passes(spark):
+    """Current, lagged and averaged readings that barely differ, made up for the test."""
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=400)
+    x = np.column_stack([base + rng.normal(scale=10.0**-k, size=400) for k in range(1, 6)])
+    y = (base + rng.normal(size=400) > 0).astype(int)
+    names = [f"r{i}" for i in range(5)]
+    rows = spark.createDataFrame([(int(b), *map(float, a)) for a, b in zip(x, y)], f"label int, {', '.join(f'{n} double' for n in names)}").cache()
+    spark.sparkContext.setJobGroup("few-passes", "logistic fit")
+    lr = TR.classifier_of(TR.fit_logistic(rows, names))
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few-passes")
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(jobs) < 40
+    z = (x - x.mean(axis=0)) / x.std(axis=0)
+    w = lr.coefficients.toArray()
+    p = 1 / (1 + np.exp(-(z @ w + lr.intercept)))
+    assert np.abs(z.T @ (p - y) + w).max() < 1e-7 and abs((p - y).sum()) < 1e-7
